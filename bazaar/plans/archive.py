@@ -79,6 +79,12 @@ def _merged_with_archive(spark: SparkSession, tables_dir: str, up_to: int | None
     return merged, archive
 
 
+def current_graph_from_tables(spark: SparkSession, tables_dir: str) -> tuple[G.Graph, int]:
+    """The current graph (newest complete version plus newer archive rows) and the newest archive batch."""
+    merged, archive = _merged_with_archive(spark, tables_dir)
+    return merged, _max_batch(archive)
+
+
 def snapshot_merge_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert: fold archive batches newer than the latest complete version into it.
 

@@ -41,8 +41,13 @@ def write_batches(events: DataFrame, path: str, batch_id: Column | int) -> None:
 
 
 def append_history(events: DataFrame, path: str, batch_id: int) -> None:
-    """Archive one micro-batch of decoded events under ``batch_id``."""
-    write_batches(events, path, batch_id)
+    """Archive one micro-batch of decoded events under ``batch_id``.
+
+    The batch is written straight into its own partition folder, replacing
+    any earlier attempt of the same batch and nothing else.
+    """
+    rows = events.select(*EVENT_FIELDS, "event_time")
+    rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}")
 
 
 def max_batch_id(archive: DataFrame) -> DataFrame:

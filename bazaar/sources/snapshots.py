@@ -10,9 +10,9 @@ log, so they never see a half-written one.
 
 from __future__ import annotations
 
-import datetime as _dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,33 +107,31 @@ class SnapshotStore:
     def publish(self, batch_id: int, graph: G.Graph) -> None:
         """Write version ``batch_id`` of ``graph``: edges, then nodes, then the log row.
 
-        A retried publication of the same id overwrites only that version's partitions.
+        Each table's rows go straight into the version's own partition folder,
+        so a retried publication replaces only that version.  Nodes carry their
+        degrees; readers of the plain node schema ignore those columns.
         """
-        edges = graph.edges.select(
-            F.lit(batch_id).cast("long").alias("batch_id"),
-            F.col("src").alias("source"),
-            F.col("dst").alias("target"),
-            "type",
-            "weight",
-        )
-        nodes = graph.vertices.select(F.lit(batch_id).cast("long").alias("batch_id"), "id", "type")
-        for frame, name in ((edges, "snapshot_edges"), (nodes, "snapshot_nodes")):
-            (
-                frame.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id")
-                .parquet(self._path(name))
+        # the element table feeds both writes: keep it instead of computing it twice
+        elements = graph.elements.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            kept = G.Graph(elements)
+            edges = kept.edges.select(
+                F.col("src").alias("source"), F.col("dst").alias("target"), "type", "weight"
             )
-        log = self.spark.createDataFrame(
-            [(batch_id, _dt.datetime.now(_dt.timezone.utc), True, True)], SNAPSHOT_VERSION_SCHEMA
-        )
-        (
-            log.coalesce(1)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self._path("snapshot_versions"))
+            nodes = kept.degrees().select("id", "type", "in_degree", "out_degree", "degree")
+            edges.write.mode("overwrite").parquet(self._partition("snapshot_edges", batch_id))
+            nodes.write.mode("overwrite").parquet(self._partition("snapshot_nodes", batch_id))
+        finally:
+            elements.unpersist()
+        log = self.spark.range(1).select(
+            F.current_timestamp().alias("written_at"),
+            F.lit(True).alias("edges_complete"),
+            F.lit(True).alias("nodes_complete"),
         )
+        log.write.mode("overwrite").parquet(self._partition("snapshot_versions", batch_id))
+
+    def _partition(self, name: str, batch_id: int) -> str:
+        return f"{self._path(name)}/batch_id={int(batch_id)}"
 
     def drop_version(self, batch_id: int) -> None:
         """Delete one version this store's owner published (log row first, then data)."""
