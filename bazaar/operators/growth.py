@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaar.operators.graph import element_rows
-from bazaar.operators.views import DEGREE_ORDER
+from bazaar.operators.views import degree_order
 
 
 def first_seen(events: DataFrame, step: str) -> DataFrame:
@@ -81,7 +81,7 @@ def top_vertices_per_step(events: DataFrame, step: str, k: int = 10) -> DataFram
     scored = grid.join(degree_at, ["id", "at"], "left").select(
         "at", "id", "type", F.coalesce(F.col("degree"), F.lit(0)).cast("long").alias("degree")
     )
-    w = Window.partitionBy("at").orderBy(*DEGREE_ORDER)
+    w = Window.partitionBy("at").orderBy(*degree_order())
     return (
         scored.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)

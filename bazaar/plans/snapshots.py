@@ -49,7 +49,7 @@ def dashboard_top_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     # the top-k rows are few: ranking them within their type is a small window
     type_w = Window.partitionBy("type")
     placed = top.withColumn(
-        "type_rank", F.row_number().over(type_w.orderBy(*views.DEGREE_ORDER))
+        "type_rank", F.row_number().over(type_w.orderBy(*views.degree_order()))
     ).withColumn("type_size", F.count(F.lit(1)).over(type_w))
     return placed.select(
         F.lit(snap.batch_id).cast("long").alias("batch_id"),
