@@ -32,7 +32,7 @@ def snapshot_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_dir(spark, "graph-json")
     if snap is None:
         return exports.empty_json_nodes(spark)
-    exports.export_json(snap.graph(), out, snap.batch_id)
+    exports.export_json(snap.graph(), out, snap.batch_id, snap.degrees())
     return exports.read_json_nodes(spark, out)
 
 
@@ -45,7 +45,7 @@ def dashboard_top_view(spark: SparkSession, tables_dir: str) -> DataFrame:
             "batch_id bigint, rank int, id string, type string, in_degree bigint, out_degree bigint, "
             "degree bigint, type_rank int, type_size bigint",
         )
-    top = views.top_vertices(snap.graph().degrees(), DASHBOARD_SIZE)
+    top = views.top_vertices(snap.degrees(), DASHBOARD_SIZE)
     # the top-k rows are few: ranking them within their type is a small window
     type_w = Window.partitionBy("type")
     placed = top.withColumn(
@@ -74,7 +74,7 @@ def dashboard_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
             "source_degree bigint, target_degree bigint",
         )
     g = snap.graph()
-    top = views.top_vertices(g.degrees(), DASHBOARD_SIZE)
+    top = views.top_vertices(snap.degrees(), DASHBOARD_SIZE)
     sub = views.induced_subgraph(g.edges, top)
     with_degrees = views.triplets(sub, top, ("degree",), prefixes=("source_", "target_"))
     return with_degrees.select(

@@ -34,10 +34,14 @@ JSON_EDGE_SCHEMA = T.StructType(
 )
 
 
-def export_json(graph: Graph, path: str, batch_id: int) -> None:
-    """Write ``path/nodes`` and ``path/edges`` as JSON lines for version ``batch_id``."""
+def export_json(graph: Graph, path: str, batch_id: int, node_degrees: DataFrame | None = None) -> None:
+    """Write ``path/nodes`` and ``path/edges`` as JSON lines for version ``batch_id``.
+
+    ``node_degrees`` (``id, type, in_degree, out_degree, degree``) defaults to
+    the graph's own degrees; a stored version passes its node rows as stored.
+    """
     bid = F.lit(batch_id).cast("long").alias("batch_id")
-    nodes = graph.degrees().select(
+    nodes = (graph.degrees() if node_degrees is None else node_degrees).select(
         bid,
         "id",
         "type",

@@ -38,6 +38,29 @@ class Snapshot:
         v = self.nodes.where(F.col("id").isNotNull()).select("id", "type")
         return G.graph_from_tables(e, v)
 
+    def degrees(self) -> DataFrame:
+        """Every stored node row (NULL ids dropped) with the degrees of its id.
+
+        Degrees count the version's edge rows (NULL ends dropped) by source and
+        target id in one aggregation, then attach to node rows as stored, so a
+        repeated node row stays repeated.
+        """
+        zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+        ends = self.edges.where(F.col("source").isNotNull() & F.col("target").isNotNull()).select(
+            F.inline(
+                F.array(
+                    F.struct(F.col("source").alias("id"), zero.alias("i"), one.alias("o")),
+                    F.struct(F.col("target").alias("id"), one.alias("i"), zero.alias("o")),
+                )
+            )
+        )
+        per_id = ends.groupBy("id").agg(F.sum("i").alias("in_degree"), F.sum("o").alias("out_degree"))
+        nodes = self.nodes.where(F.col("id").isNotNull()).select("id", "type")
+        joined = nodes.join(per_id, "id", "left").fillna(0, ["in_degree", "out_degree"])
+        return joined.select(
+            "id", "type", "in_degree", "out_degree", (F.col("in_degree") + F.col("out_degree")).alias("degree")
+        )
+
 
 def complete_flag() -> F.Column:
     return F.coalesce(F.col("edges_complete") & F.col("nodes_complete"), F.lit(False))
