@@ -263,3 +263,23 @@ def daily_top_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     top = growth.top_vertices_per_step(_events_by_landing_day(spark, tables_dir), "day", 10)
     return top.select(F.col("step").alias("day"), "rank", "id", "type", "degree")
+
+
+# -- iterative graph algorithms ----------------------------------------------
+
+
+def vertex_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of every vertex id on the distinct typed edges."""
+    from bazaar.operators.centrality import pagerank
+
+    g = materialised_line_graph(spark, tables_dir)
+    return pagerank(g.edges, g.vertices)
+
+
+def graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected communities of users, sellers and products, edge direction ignored."""
+    from bazaar.operators.centrality import component_sizes, connected_components
+
+    g = materialised_line_graph(spark, tables_dir)
+    components = component_sizes(connected_components(g.edges, g.vertices))
+    return g.vertices.join(components, "id").select("id", "type", "component", "component_size")
