@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from bazaar.plans import lines as L
-from tests import reference as R
+from tests import brute as R
 
 
 @pytest.fixture(scope="module")

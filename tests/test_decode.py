@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bazaar.functions.events import decode_events, encode_events
 from bazaar.functions.schemas import EVENT_FIELDS, LINE_SCHEMA
 from bazaar.plans import lines as L
-from tests import reference as R
+from tests import brute as R
 
 
 def _same(a, b):

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from bazaar.plans import lines as L
-from tests import reference as R
+from tests import brute as R
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
