@@ -28,9 +28,15 @@ def dedup_lines(lines: DataFrame) -> DataFrame:
     # defined here so that it travels to the Python workers by value
     def first_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
+            for _ in batches:
+                pass
             return
-        copies = pd.concat(list(batches), ignore_index=True)
-        first = copies.sort_values(["landed_at", "line_id"], kind="mergesort").head(1)
+        # fold the Arrow chunks into the earliest copy: a text repeated millions
+        # of times never sits whole in memory
+        first = None
+        for chunk in batches:
+            candidates = chunk if first is None else pd.concat([first, chunk], ignore_index=True)
+            first = candidates.sort_values(["landed_at", "line_id"], kind="mergesort").head(1)
         state.update((True,))
         yield first[["line_id", "landed_at", "source_file", "value"]]
 
