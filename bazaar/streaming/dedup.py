@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from bazaar.functions.schemas import LINE_SCHEMA
+from bazaar.streaming.supervision import query_conf
 
 _STATE_SCHEMA = "emitted boolean"
 
@@ -50,7 +51,12 @@ def dedup_lines(lines: DataFrame) -> DataFrame:
 
 
 def start_dedup(
-    lines: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None, name: str = "dedup_lines"
+    lines: DataFrame,
+    out_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    shuffle_partitions: int | None = None,
+    name: str = "dedup_lines",
 ) -> StreamingQuery:
     """Write the deduplicated lines to a Parquet table; the checkpoint makes restarts exact."""
     writer = (
@@ -63,4 +69,5 @@ def start_dedup(
     )
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start()
+    with query_conf(lines.sparkSession, shuffle_partitions):
+        return writer.start()

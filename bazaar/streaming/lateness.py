@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from bazaar.functions.events import decode_events
 from bazaar.functions.times import hour_folder, hour_folder_start
 from bazaar.sources.files import path_exists
+from bazaar.streaming.supervision import query_conf
 
 BATCH_DROP_SCHEMA = T.StructType(
     [
@@ -140,9 +141,16 @@ class LatenessAudit:
         return _read(self.spark, self.quarantine_path, QUARANTINE_SCHEMA).drop("_batch")
 
 
-def start_lateness_audit(lines: DataFrame, audit: LatenessAudit, trigger: dict | None = None, name: str = "lateness_audit"):
+def start_lateness_audit(
+    lines: DataFrame,
+    audit: LatenessAudit,
+    trigger: dict | None = None,
+    shuffle_partitions: int | None = None,
+    name: str = "lateness_audit",
+):
     """Start the audit query on a raw line stream."""
     writer = lines.writeStream.queryName(name).foreachBatch(audit).option("checkpointLocation", audit.checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start()
+    with query_conf(lines.sparkSession, shuffle_partitions):
+        return writer.start()
