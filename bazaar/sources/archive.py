@@ -72,3 +72,8 @@ def lines_with_batches(lines: DataFrame) -> DataFrame:
     index = hour_batches(lines)
     # one row per landing hour: small enough to broadcast
     return lines.withColumn("folder", hour_folder("source_file")).join(F.broadcast(index), "folder").drop("folder")
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """The whole event history (the archive) with its fixed schema."""
+    return read_archive(spark, path)

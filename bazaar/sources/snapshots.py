@@ -182,3 +182,14 @@ def prune_decisions(versions: DataFrame, keep_complete: int = 2) -> DataFrame:
         F.col("_newest").isNull() | (F.col("batch_id") > F.col("_newest"))
     )
     return ranked.select("batch_id", "complete", kept.alias("kept"))
+
+
+def write_snapshot(spark: SparkSession, graph: G.Graph, root: str, batch_id: int) -> None:
+    """Publish ``graph`` as version ``batch_id`` of the snapshot store at ``root``."""
+    SnapshotStore(spark, root).publish(batch_id, graph)
+
+
+def read_snapshot(spark: SparkSession, root: str) -> tuple[G.Graph, int] | None:
+    """The newest complete graph version of the store at ``root`` and its id, or None before the first."""
+    snap = SnapshotStore(spark, root).latest()
+    return None if snap is None else (snap.graph(), snap.batch_id)
