@@ -15,9 +15,11 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bazaar.functions.schemas import SNAPSHOT_EDGE_SCHEMA, SNAPSHOT_NODE_SCHEMA, SNAPSHOT_VERSION_SCHEMA
 from bazaar.operators import graph as G
+from bazaar.sources.concurrent import run_together
 from bazaar.sources.files import delete_path, path_exists
 from bazaar.sources.tables import read_table, table_path
 
@@ -108,12 +110,27 @@ class SnapshotStore:
         return self._read("snapshot_nodes", SNAPSHOT_NODE_SCHEMA)
 
     def version(self, batch_id: int) -> Snapshot:
-        """The rows of one version (filters reach the Parquet scan and partitions)."""
+        """The rows of one version.
+
+        A store written by :meth:`publish` keeps each version in its own
+        partition folder, which is read directly; a flat table is filtered on
+        ``batch_id`` (the filter reaches the Parquet scan).
+        """
+        edge_cols, node_cols = ["source", "target", "type", "weight"], ["id", "type"]
+        edge_dir, node_dir = self._partition("snapshot_edges", batch_id), self._partition("snapshot_nodes", batch_id)
+        if path_exists(self.spark, edge_dir) and path_exists(self.spark, node_dir):
+            edge_schema = T.StructType([f for f in SNAPSHOT_EDGE_SCHEMA.fields if f.name in edge_cols])
+            node_schema = T.StructType([f for f in SNAPSHOT_NODE_SCHEMA.fields if f.name in node_cols])
+            return Snapshot(
+                batch_id,
+                self.spark.read.schema(edge_schema).parquet(edge_dir),
+                self.spark.read.schema(node_schema).parquet(node_dir),
+            )
         bid = F.lit(batch_id).cast("long")
         return Snapshot(
             batch_id,
-            self.edge_rows().where(F.col("batch_id") == bid).select("source", "target", "type", "weight"),
-            self.node_rows().where(F.col("batch_id") == bid).select("id", "type"),
+            self.edge_rows().where(F.col("batch_id") == bid).select(*edge_cols),
+            self.node_rows().where(F.col("batch_id") == bid).select(*node_cols),
         )
 
     def latest(self, at_most: int | None = None) -> Snapshot | None:
@@ -128,9 +145,11 @@ class SnapshotStore:
         )
 
     def publish(self, batch_id: int, graph: G.Graph) -> None:
-        """Write version ``batch_id`` of ``graph``: edges, then nodes, then the log row.
+        """Write version ``batch_id`` of ``graph``: edges and nodes, then the log row.
 
-        Each table's rows go straight into the version's own partition folder,
+        Edges and nodes are written by two concurrent jobs; the log row that
+        marks the version complete follows once both have succeeded.  Each
+        table's rows go straight into the version's own partition folder,
         so a retried publication replaces only that version.  Nodes carry their
         degrees; readers of the plain node schema ignore those columns.
         """
@@ -142,8 +161,10 @@ class SnapshotStore:
                 F.col("src").alias("source"), F.col("dst").alias("target"), "type", "weight"
             )
             nodes = kept.degrees().select("id", "type", "in_degree", "out_degree", "degree")
-            edges.write.mode("overwrite").parquet(self._partition("snapshot_edges", batch_id))
-            nodes.write.mode("overwrite").parquet(self._partition("snapshot_nodes", batch_id))
+            run_together(
+                lambda: edges.write.mode("overwrite").parquet(self._partition("snapshot_edges", batch_id)),
+                lambda: nodes.write.mode("overwrite").parquet(self._partition("snapshot_nodes", batch_id)),
+            )
         finally:
             elements.unpersist()
         log = self.spark.range(1).select(
