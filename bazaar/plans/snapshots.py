@@ -175,3 +175,32 @@ def snapshot_consistency_check(spark: SparkSession, tables_dir: str) -> DataFram
         "flagged_complete",
         (F.col("flagged_complete") & (F.col("missing_ends") > 0)).alias("suspect"),
     )
+
+
+def degree_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vertices whose degree differs between the two newest complete versions.
+
+    One row per ``(id, type)`` present in either version with ``old_degree``
+    (previous version, 0 when absent), ``new_degree`` (newest, 0 when absent)
+    and ``change``; unchanged vertices are left out.  Both versions' degree
+    rows are tagged and combined in one aggregation on the vertex key.
+    """
+    store = SnapshotStore(spark, tables_dir)
+    ids = [
+        r["batch_id"]
+        for r in store.versions().where(complete_flag()).select("batch_id").orderBy(F.col("batch_id").desc()).limit(2).collect()
+    ]
+    schema = "id string, type string, old_degree bigint, new_degree bigint, change bigint"
+    if len(ids) < 2:
+        return spark.createDataFrame([], schema)
+    new_id, old_id = ids
+    tagged = (
+        store.version(old_id).degrees().select("id", "type", F.col("degree").alias("old"), F.lit(0).cast("long").alias("new"))
+        .unionByName(
+            store.version(new_id).degrees().select("id", "type", F.lit(0).cast("long").alias("old"), F.col("degree").alias("new"))
+        )
+    )
+    keyed = tagged.dropDuplicates().groupBy("id", "type").agg(
+        F.sum("old").cast("long").alias("old_degree"), F.sum("new").cast("long").alias("new_degree")
+    )
+    return keyed.withColumn("change", F.col("new_degree") - F.col("old_degree")).where(F.col("change") != 0)
