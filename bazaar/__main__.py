@@ -4,7 +4,8 @@
 
 ``<job>`` is a function name of ``bazaar.plans.lines``, ``archive`` or
 ``snapshots`` (for example ``top_vertices``).  With ``--out`` the result is
-written as Parquet; otherwise its first rows are printed.
+written as Parquet to a folder that must not exist yet; otherwise its first
+rows are printed.
 """
 
 from __future__ import annotations
@@ -34,7 +35,8 @@ def main() -> None:
     spark = SparkSession.builder.appName(f"bazaar-{args.job}").getOrCreate()
     result = find_job(args.job)(spark, args.tables_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        # an existing folder is an error, never replaced
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

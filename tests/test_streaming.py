@@ -14,7 +14,7 @@ from bazaar.streaming import activity
 from bazaar.streaming.dedup import start_dedup
 from bazaar.streaming.graph_job import GraphMaintenance, start_graph_maintenance
 from bazaar.streaming.lateness import LatenessAudit, start_lateness_audit
-from bazaar.streaming.pipeline import LivePipeline
+from bazaar.streaming.live import LiveJob
 from bazaar.streaming.sources import line_stream
 from bazaar.streaming.supervision import InputCounter, run_until_done
 from bazaar.streaming.window_job import current_window_stats, start_window_stats
@@ -62,6 +62,7 @@ class Inbox:
 
 
 def _at(seconds, action="AIME", user="usr_1"):
+    """A made-up event line at ``seconds`` after 2026-01-01 00:00 UTC."""
     t = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=seconds)
     return '{"timestamp":"%s","user_id":"%s","product_id":"prod_1","seller_id":"sel_1","action_type":"%s","price":1.0}' % (
         t.strftime("%Y-%m-%dT%H:%M:%SZ"), user, action,
@@ -127,21 +128,21 @@ def test_graph_maintenance_retry_empty_and_restart(spark, tmp_path):
     assert sorted(resumed.store.versions().select("batch_id").toPandas().batch_id) == [100, 101, 103, 104]
 
 
-def test_pipeline_feeds_both_queries(spark, tmp_path):
+def test_live_job_feeds_both_queries(spark, tmp_path):
     inbox = Inbox(spark, tmp_path)
     for chunk in (GOLDEN[:2], GOLDEN[2:5], GOLDEN[5:]):
         inbox.land(chunk)
-    pipeline = LivePipeline(spark, str(tmp_path / "live"))
+    live_job = LiveJob(spark, str(tmp_path / "live"))
     counter = InputCounter()
     spark.streams.addListener(counter)
     try:
-        stats, graph = pipeline.start(inbox.stream(), stats_trigger=DRAIN, graph_trigger=DRAIN)
+        stats, graph = live_job.start(inbox.stream(), stats_trigger=DRAIN, graph_trigger=DRAIN)
         run_until_done(spark, [stats, graph])
     finally:
         spark.streams.removeListener(counter)
     assert counter.rows_read(stats) == counter.rows_read(graph) == 6
-    assert pipeline.window_stats().agg(F.sum("nb_actions")).first()[0] == 18
-    assert pipeline.graph.current_graph().edges.agg(F.sum("weight")).first()[0] == 12
+    assert live_job.window_stats().agg(F.sum("nb_actions")).first()[0] == 18
+    assert live_job.graph.current_graph().edges.agg(F.sum("weight")).first()[0] == 12
 
 
 def test_dedup_keeps_earliest_copy_across_restarts(spark, tmp_path):
