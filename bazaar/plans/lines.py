@@ -14,13 +14,13 @@ from bazaar.functions.events import decode_events
 from bazaar.operators import graph as G
 from bazaar.operators import profiles, quality, views
 from bazaar.operators import windows as W
-from bazaar.sources.tables import read_lines
+from bazaar.sources.tables import read_lines, spread_narrow_scan
 from bazaar.sources.workspace import checkpoint_root
 
 
 def decoded_lines(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """The landed lines decoded into events, carrying the ``keep`` line columns."""
-    return decode_events(read_lines(spark, tables_dir), keep=keep)
+    return decode_events(spread_narrow_scan(read_lines(spark, tables_dir), "line_id"), keep=keep)
 
 
 def events_of_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
