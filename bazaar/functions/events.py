@@ -44,11 +44,12 @@ def decode_events(lines: DataFrame, column: str = "value", keep: tuple[str, ...]
     DataFrames alike.
     """
     keep = list(keep)
-    parsed = lines.select(*keep, F.from_json(F.col(column), EVENT_SCHEMA, JSON_OPTIONS).alias("_event"))
-    return parsed.select(
-        *keep,
-        *[F.col("_event").getField(name).alias(name) for name in EVENT_FIELDS],
-    ).withColumn("event_time", parse_event_time(F.col("timestamp")))
+    # The parsed struct is flattened by a generator: predicates on event fields
+    # (a window's non-NULL time, a quality filter) then stay above it instead of
+    # being pushed below with the parser copied into them, so each line is
+    # parsed exactly once.  A NULL struct (an unusable line) gives one row of NULLs.
+    parsed = lines.select(*keep, F.inline(F.array(F.from_json(F.col(column), EVENT_SCHEMA, JSON_OPTIONS))))
+    return parsed.withColumn("event_time", parse_event_time(F.col("timestamp")))
 
 
 def all_fields_null(prefix: str = "") -> Column:

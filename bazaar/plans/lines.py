@@ -236,6 +236,7 @@ def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def landing_lag_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingestion delay per landing hour."""
+    checkpoint_root(spark)
     return profiles.landing_lag_stats(decoded_lines(spark, tables_dir, keep=("landed_at",)))
 
 
@@ -245,8 +246,11 @@ def landing_lag_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _events_by_landing_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     from bazaar.functions.times import utc_date
 
+    checkpoint_root(spark)
     decoded = decoded_lines(spark, tables_dir, keep=("landed_at",))
-    return decoded.withColumn("day", utc_date("landed_at"))
+    # growth reads the events in several passes: decode once, keep the five columns they use
+    narrow = decoded.select(utc_date("landed_at").alias("day"), "user_id", "seller_id", "product_id", "action_type")
+    return narrow.checkpoint(eager=True)
 
 
 def daily_graph_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
