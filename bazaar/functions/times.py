@@ -19,13 +19,6 @@ def floor_to(ts: Column | str, seconds: int) -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros(col) / F.lit(step)) * F.lit(step))
 
 
-def seconds_between(later: Column | str, earlier: Column | str) -> Column:
-    """``later - earlier`` in seconds, as a double with microsecond precision."""
-    a = F.col(later) if isinstance(later, str) else later
-    b = F.col(earlier) if isinstance(earlier, str) else earlier
-    return (F.unix_micros(a) - F.unix_micros(b)) / F.lit(1_000_000.0)
-
-
 def hour_folder(source_file: Column | str) -> Column:
     """The landing-hour folder ``inbox/DATE/hHH`` of a landed file path."""
     col = F.col(source_file) if isinstance(source_file, str) else source_file
