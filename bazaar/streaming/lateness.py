@@ -79,19 +79,34 @@ class LatenessAudit:
         self.stats_path = f"{self.root}/batch_stats"
         self.quarantine_path = f"{self.root}/quarantine"
         self.checkpoint = f"{self.root}/checkpoint"
-        self._maxima: dict[int, int | None] | None = None
-
-    def maxima(self) -> dict[int, int | None]:
-        """Greatest event time (microseconds) per audited batch; read once, then kept in memory."""
-        if self._maxima is None:
-            rows = _read(self.spark, self.stats_path, _STATS_SCHEMA).select("_batch", "max_event_us").collect()
-            self._maxima = {int(r["_batch"]): r["max_event_us"] for r in rows}
-        return self._maxima
+        # greatest event time over batches up to ``_folded_upto``, plus the newer batches' maxima
+        self._folded: int | None = None
+        self._folded_upto: int | None = None
+        self._recent: dict[int, int | None] = {}
+
+    def _restore(self, batch_id: int) -> None:
+        """After a restart, rebuild the running maximum from the stored batch rows (one aggregate)."""
+        stored = _read(self.spark, self.stats_path, _STATS_SCHEMA)
+        row = stored.where(F.col("_batch") <= F.lit(batch_id - 2)).agg(F.max("max_event_us").alias("m")).first()
+        self._folded = None if row is None else row["m"]
+        self._folded_upto = batch_id - 2
+        recent = stored.where(F.col("_batch") > F.lit(batch_id - 2)).select("_batch", "max_event_us").collect()
+        self._recent = {int(r["_batch"]): r["max_event_us"] for r in recent}
 
     def threshold_us(self, batch_id: int) -> int | None:
-        """Watermark applied to batch ``batch_id``: greatest event time up to two batches back, minus the delay."""
-        seen = [m for b, m in self.maxima().items() if b <= batch_id - 2 and m is not None]
-        return None if not seen else max(seen) - self.delay_s * 1_000_000
+        """Watermark applied to batch ``batch_id``: greatest event time up to two batches back, minus the delay.
+
+        Only the running maximum and the last two batches' maxima are kept, so
+        the handler's memory does not grow with the number of batches.
+        """
+        if self._folded_upto is None:
+            self._restore(batch_id)
+        for b in sorted(b for b in self._recent if b <= batch_id - 2):
+            m = self._recent.pop(b)
+            if m is not None:
+                self._folded = m if self._folded is None else max(self._folded, m)
+        self._folded_upto = max(self._folded_upto, batch_id - 2)
+        return None if batch_id <= 1 or self._folded is None else self._folded - self.delay_s * 1_000_000
 
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
         events = decode_events(lines, keep=("line_id", "landed_at", "source_file")).persist(
@@ -124,7 +139,7 @@ class LatenessAudit:
             )
             _write(quarantine, self.quarantine_path, batch_id)
             _write(stats.coalesce(1), self.stats_path, batch_id)
-            self.maxima()[batch_id] = stats.first()["max_event_us"]
+            self._recent[batch_id] = stats.first()["max_event_us"]
             stats.unpersist()
         finally:
             events.unpersist()

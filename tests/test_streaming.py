@@ -172,3 +172,18 @@ def test_sessions_and_hourly_top(spark, tmp_path):
     run_until_done(spark, [q])
     top = activity.hourly_top_products(spark, str(tmp_path / "h")).collect()
     assert sorted((r.window_start.hour, r.product_id, r.nb_events, r.rank) for r in top) == [(0, "prod_1", 5, 1), (1, "prod_1", 1, 1)]
+
+
+def test_lateness_audit_resumes_after_a_stop(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path)
+    for times in LATE_BATCHES[:2]:
+        inbox.land([_at(t) for t in times])
+    root = str(tmp_path / "audit")
+    run_until_done(spark, [start_lateness_audit(inbox.stream(), LatenessAudit(spark, root), trigger=DRAIN)])
+    for times in LATE_BATCHES[2:]:
+        inbox.land([_at(t) for t in times])
+    resumed = LatenessAudit(spark, root)
+    run_until_done(spark, [start_lateness_audit(inbox.stream(), resumed, trigger=DRAIN)])
+    drops = sorted(resumed.batch_drops().collect(), key=lambda r: r.batch_hour)
+    assert [(r.nb_rows, r.nb_pairs_dropped, r.nb_rows_dropped) for r in drops] == [(1, 0, 0), (1, 0, 0), (1, 0, 0), (3, 5, 1)]
+    assert [(r.line_id, r.lateness_s) for r in resumed.quarantined().collect()] == [(3, 43)]
