@@ -18,18 +18,17 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up locally when missing."""
     sc = spark.sparkContext
-    current = sc._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
-        return sc._jsc.sc().getCheckpointDir().get()
+        return sc.getCheckpointDir()
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="bazaar-checkpoints-")
-    sc.setCheckpointDir(root)
-    return sc._jsc.sc().getCheckpointDir().get()
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="bazaar-checkpoints-"))
+    return sc.getCheckpointDir()
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
