@@ -11,14 +11,15 @@ from bazaar.operators import growth
 from bazaar.operators import windows as W
 from bazaar.sources import archive as A
 from bazaar.sources.snapshots import SnapshotStore
-from bazaar.sources.tables import read_lines, read_table, spread_narrow_scan
+from bazaar.sources.tables import read_lines, spread_narrow_scan, table_path
 from bazaar.sources.workspace import fresh_dir
 
 AS_OF_BATCH = 15000
 
 
 def _archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "event_archive")
+    # a missing or empty archive reads as zero rows
+    return A.read_archive(spark, table_path(tables_dir, "event_archive"))
 
 
 def _max_batch(archive: DataFrame) -> int:

@@ -46,8 +46,13 @@ def event_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unparsable_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine of lines that decode to no field at all."""
-    return quality.unparsable_lines(decoded_lines(spark, tables_dir, keep=("line_id", "source_file", "value")))
+    """Quarantine of lines that decode to no field at all, written as a Parquet table and read back."""
+    from bazaar.sources.workspace import fresh_dir
+
+    bad = quality.unparsable_lines(decoded_lines(spark, tables_dir, keep=("line_id", "source_file", "value")))
+    path = fresh_dir(spark, "quarantine")
+    bad.write.parquet(path)
+    return spark.read.schema("line_id bigint, source_file string, value string").parquet(path)
 
 
 def bad_event_times(spark: SparkSession, tables_dir: str) -> DataFrame:

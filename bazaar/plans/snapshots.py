@@ -103,8 +103,19 @@ def dashboard_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_prune(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which versions a pruning pass keeps: the two newest complete ones and anything newer."""
-    return prune_decisions(SnapshotStore(spark, tables_dir).versions())
+    """Which versions a pruning pass keeps: the two newest complete ones and anything newer.
+
+    The stored tables are inputs and stay untouched: the pass runs on a
+    working copy of the store that this job writes, deleting the edge, node
+    and log partitions of every version not kept.  Returns the decisions.
+    """
+    source = SnapshotStore(spark, tables_dir)
+    decisions = prune_decisions(source.versions())
+    copy = SnapshotStore(spark, fresh_dir(spark, "snapshots"))
+    copy.copy_from(source)
+    for row in decisions.where(~F.col("kept")).select("batch_id").collect():
+        copy.drop_version(row["batch_id"])
+    return decisions
 
 
 def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:

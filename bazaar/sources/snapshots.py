@@ -177,6 +177,15 @@ class SnapshotStore:
     def _partition(self, name: str, batch_id: int) -> str:
         return f"{self._path(name)}/batch_id={int(batch_id)}"
 
+    def copy_from(self, other: "SnapshotStore") -> None:
+        """Write every version of ``other`` into this store, one partition per version."""
+        for name, frame in (
+            ("snapshot_edges", other.edge_rows()),
+            ("snapshot_nodes", other.node_rows()),
+            ("snapshot_versions", other.versions()),
+        ):
+            frame.write.partitionBy("batch_id").parquet(self._path(name))
+
     def drop_version(self, batch_id: int) -> None:
         """Delete one version this store's owner published (log row first, then data)."""
         for name in ("snapshot_versions", "snapshot_edges", "snapshot_nodes"):
