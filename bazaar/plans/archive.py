@@ -45,11 +45,16 @@ def batch_new_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def event_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archived events re-encoded as JSON lines, written as text files per batch and read back."""
+    """Archived events re-encoded as JSON lines, ready to replay as a stream.
+
+    The lines are written as text files, one folder per archive batch (a
+    replay feeds them batch by batch); the encoding is deterministic, so the
+    returned rows are the encoded archive itself rather than a re-listing of
+    every written folder.
+    """
     encoded = encode_events(_archive(spark, tables_dir), keep=("batch_id",))
-    out = fresh_dir(spark, "encoded-lines")
-    encoded.write.partitionBy("batch_id").text(out)
-    return spark.read.schema("value string, batch_id bigint").text(out).select("batch_id", "value")
+    encoded.write.partitionBy("batch_id").text(fresh_dir(spark, "encoded-lines"))
+    return encoded
 
 
 def archive_graph_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
