@@ -1,6 +1,5 @@
 import datetime as dt
 
-
 from bazaar.functions.schemas import LINE_SCHEMA
 from bazaar.functions.times import hour_folder, hour_folder_start
 from bazaar.sources.archive import lines_with_batches
