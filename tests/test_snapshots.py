@@ -59,3 +59,19 @@ def test_json_export_keeps_null_fields(spark, tmp_path):
     raw = [json.loads(line) for f in os.listdir(f"{out}/edges") if f.endswith(".json") for line in open(f"{out}/edges/{f}")]
     null_typed = [e for e in raw if e["type"] is None]
     assert len(null_typed) == 1 and set(null_typed[0]) == {"batch_id", "source", "target", "type", "weight"}
+
+
+def test_pruning_a_working_copy(spark, small_tables, tmp_path):
+    from bazaar.sources.snapshots import prune_decisions
+
+    source = SnapshotStore(spark, small_tables)
+    decisions = {r.batch_id: r.kept for r in prune_decisions(source.versions()).collect()}
+    copy = SnapshotStore(spark, str(tmp_path / "copy"))
+    copy.copy_from(source)
+    for batch_id, kept in decisions.items():
+        if not kept:
+            copy.drop_version(batch_id)
+    left = {r.batch_id for r in copy.versions().collect()}
+    assert left == {b for b, kept in decisions.items() if kept}
+    assert {r.batch_id for r in copy.edge_rows().select("batch_id").distinct().collect()} <= left
+    assert source.versions().count() == len(decisions)
