@@ -29,10 +29,12 @@ def events_of_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def line_graph(spark: SparkSession, tables_dir: str) -> G.Graph:
+    """The cumulative graph of every landed line (lazy)."""
     return G.build_graph(events_of_lines(spark, tables_dir))
 
 
 def materialised_line_graph(spark: SparkSession, tables_dir: str) -> G.Graph:
+    """The same graph with its element table written once to the checkpoint folder."""
     checkpoint_root(spark)
     return line_graph(spark, tables_dir).checkpointed()
 
