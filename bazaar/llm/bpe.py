@@ -29,9 +29,8 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
 
-from bazaar.llm.textbuffers import chunks
+from bazaar.llm.textbuffers import chunks, with_added
 
 #: How texts are cut into words before any merge: contractions, letters, digits, other signs and blanks.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -289,13 +288,14 @@ def _groups(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
 
 
 def tokenize(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Replace ``text`` by its token ids, ``ids``."""
+    """Replace ``text`` by its token ids, ``ids``, and by ``restored``: whether decoding them gives the text back."""
 
     def ids(encoder: Encoder, texts: list[str]) -> list[pa.Array]:
         flat, bounds = encoder.encode(texts)
-        return [pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(flat))]
+        restored = [encoder.decode(flat[a:b]) == text for text, (a, b) in zip(texts, pairwise(bounds), strict=True)]
+        return [pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(flat)), pa.array(restored)]
 
-    return _with_encoder(documents, vocabulary, "ids array<int>", ids)
+    return _with_encoder(documents, vocabulary, "ids array<int>, restored boolean", ids)
 
 
 def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -318,8 +318,7 @@ def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def _with_encoder(
     documents: DataFrame, vocabulary: Vocabulary, added: str, compute: Callable[[Encoder, list[str]], list[pa.Array]]
 ) -> DataFrame:
-    kept = [c for c in documents.columns if c != "text"]
-    schema = T.StructType([documents.schema[c] for c in kept] + T.StructType.fromDDL(added).fields)
+    kept, schema = with_added(documents, added)
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -330,4 +329,4 @@ def _with_encoder(
                 columns = others.slice(start, len(texts)).columns + compute(encoder, texts)
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    return documents.mapInArrow(run, schema)
+    return documents.select(*kept, "text").mapInArrow(run, schema)

@@ -55,7 +55,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule statistics of every document and whether it is worth keeping."""
     judged = quality.judge_quality(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
     return judged.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score"
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "scores"
     )
 
 

@@ -127,11 +127,13 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
 
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """All columns of ``documents`` with the repeated passages gone from ``text``, and ``n_cut``, the lines deleted."""
-    cuts = stored(repeated_lines(documents), "repeated-lines").select(F.col("doc_id").alias("__cut_id"), "cut")
+    cuts = stored(repeated_lines(documents), "repeated-lines").select(F.col("doc_id").alias("cut_id"), "cut")
+    rows = documents.select("doc_id", "text", F.struct(*(c for c in documents.columns if c != "text")).alias("row"))
+    joined = rows.join(cuts, F.col("doc_id") == F.col("cut_id"), "left")
     lines = F.split("text", "\n", -1)
-    # deleted lines are looked up in a set: array_except on places keeps this linear in long texts
+    # places are looked up in a set, which keeps this linear in long texts
     places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "cut")
     left = F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n")
-    joined = documents.join(cuts, documents["doc_id"] == F.col("__cut_id"), "left")
-    changed = joined.withColumn("text", F.when(F.col("cut").isNull(), F.col("text")).otherwise(left))
-    return changed.select(*documents.columns, F.coalesce(F.array_size("cut"), F.lit(0)).alias("n_cut"))
+    text = F.when(F.col("cut").isNull(), F.col("text")).otherwise(left).alias("text")
+    others = [text if c == "text" else F.col("row")[c].alias(c) for c in documents.columns if c != "n_cut"]
+    return joined.select(*others, F.coalesce(F.array_size("cut"), F.lit(0)).alias("n_cut"))

@@ -1,9 +1,10 @@
 """Quality filter: fixed rules, then an isolation forest on the rules' own statistics.
 
 Documents that break a rule are dropped.  The others are judged by how easily
-random splits of the statistics isolate them: junk has unusual shares of
-symbols, capitals, digits or repetitions and so ends on short paths.  Labelled
-documents set the score from which a document counts as junk.
+random splits of the statistics isolate them: junk has unusual shares of symbols
+or repetitions, or unusual words, and so ends on short paths.  Each of these
+three has its own forest, and labelled documents set the score from which it
+rejects.
 
 A null or empty text has no words and so fails the word-count rule.  Repeated
 rows are judged alike.  Without labelled documents the forest rejects nothing.
@@ -19,17 +20,14 @@ from pyspark.sql import functions as F
 from bazaar.llm.storage import stored
 from bazaar.llm.textbuffers import Chunk, map_texts, mix, runs_of
 
-STATISTICS = (
-    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
-    "n_capitals long, n_digits long, n_marks long"
-)
+STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
 #: The forest: trees, rows drawn for each, and the pool of documents they are drawn from.
 TREES, TREE_ROWS, POOL_ROWS = 100, 256, 20_000
-#: Share of the documents labelled good that the calibrated threshold may reject.
-MAX_GOOD_REJECTED = 0.005
+#: How many times worse it is to reject a share of the good texts than to keep that share of the bad ones.
+GOOD_WEIGHT = 20
 #: Steps between 0 and 1 in which scores are counted for the calibration.
 SCORE_STEPS = 2_000
 
@@ -40,8 +38,7 @@ def _is(characters: str) -> np.ndarray:
     return table
 
 
-_SYMBOL, _DIGIT, _MARK = _is("#*$%&|<>"), _is("0123456789"), _is("!?.,;:")
-_CAPITAL = _is("ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+_SYMBOL = _is("#*$%&|<>")
 
 
 def _measure(chunk: Chunk) -> list[np.ndarray]:
@@ -81,9 +78,6 @@ def _measure(chunk: Chunk) -> list[np.ndarray]:
         chunk.total(_SYMBOL[data]),
         (per_text - distinct).astype(np.int64),
         (covered[first[1:]] - covered[first[:-1]]).astype(np.int64),
-        chunk.total(_CAPITAL[data]),
-        chunk.total(_DIGIT[data]),
-        chunk.total(_MARK[data]),
     ]
 
 
@@ -104,19 +98,15 @@ def breaks_rules() -> F.Column:
     )
 
 
-def _features(counts: pd.DataFrame) -> np.ndarray:
+def _features(counts: pd.DataFrame) -> list[np.ndarray]:
+    """The statistics as shares, one table for each way in which a text can be odd: symbols, repetition, length of words."""
     words, chars = counts["n_words"].clip(lower=1), counts["word_chars"].clip(lower=1)
-    return np.column_stack(
-        [
-            counts["word_chars"] / words,
-            counts["n_symbols"] / words,
-            counts["n_dup_lines"] / words,
-            counts["n_repeat_words"] / words,
-            counts["n_capitals"] / chars,
-            counts["n_digits"] / chars,
-            counts["n_marks"] / words,
-        ]
-    ).astype(np.float64)
+    tables = (
+        [counts["n_symbols"] / words, counts["n_symbols"] / chars],
+        [counts["n_dup_lines"] / words, counts["n_repeat_words"] / words],
+        [counts["word_chars"] / words],
+    )
+    return [np.column_stack(columns).astype(np.float64) for columns in tables]
 
 
 def _expected_path(rows: int) -> float:
@@ -170,23 +160,22 @@ class IsolationForest:
         return 2.0 ** (-total / (len(self.feature) * self.usual))
 
 
-def _threshold(counted: list) -> float:
-    """The score that best parts good from bad rows while it rejects few good ones."""
-    good, bad = np.zeros(SCORE_STEPS + 2), np.zeros(SCORE_STEPS + 2)
+def _thresholds(counted: list, forests: int) -> list[int]:
+    """For each forest the step from which on a text is rejected, where that rejects many bad and few good texts."""
+    texts = np.zeros((forests, 2, SCORE_STEPS + 2))
     for row in counted:
-        (good if row["quality"] else bad)[row["step"]] += row["n"]
-    if not good.sum() or not bad.sum():
-        return np.inf
-    good_rejected = np.cumsum(good[::-1])[::-1] / good.sum()
-    bad_rejected = np.cumsum(bad[::-1])[::-1] / bad.sum()
-    gain = np.where(good_rejected <= MAX_GOOD_REJECTED, bad_rejected - good_rejected, -1)
-    # of equally good steps the highest rejects least
-    best = len(gain) - 1 - int(np.argmax(gain[::-1]))
-    return best / SCORE_STEPS
+        texts[row["forest"], int(row["good"]), row["step"]] += row["n"]
+    out = []
+    for bad, good in texts:
+        rejected = [np.cumsum(x[::-1])[::-1] / max(x.sum(), 1) for x in (bad, good)]
+        gain = rejected[0] - GOOD_WEIGHT * rejected[1]
+        # of equally good steps the highest rejects least
+        out.append(len(gain) - 1 - int(np.argmax(gain[::-1])))
+    return out
 
 
 def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text_statistics`` with ``base_failed``, the anomaly ``score`` and ``kept``.
+    """``text_statistics`` with ``base_failed``, the anomaly ``scores`` and ``kept``.
 
     ``labels`` holds ``doc_id`` and ``quality`` (1 good, 0 bad).
     """
@@ -194,23 +183,26 @@ def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     passed = counts.where(~F.col("base_failed"))
     pool = passed.orderBy(F.xxhash64(*counts.columns), "doc_id").limit(POOL_ROWS).toPandas()
     if pool.empty:
-        return counts.withColumns({"score": F.lit(0.0), "kept": F.lit(False)})
-    forest = IsolationForest(_features(pool))
+        return counts.withColumns({"scores": F.array().cast("array<double>"), "kept": F.lit(False)})
+    forests = [IsolationForest(table) for table in _features(pool)]
 
-    @F.pandas_udf("double")
+    @F.pandas_udf("array<double>")
     def anomaly(columns: pd.DataFrame) -> pd.Series:
-        return pd.Series(forest.score(_features(columns)))
+        scores = [forest.score(table) for forest, table in zip(forests, _features(columns), strict=True)]
+        return pd.Series(list(np.column_stack(scores)))
 
     inputs = [c for c in counts.columns if c.startswith("n_") or c == "word_chars"]
-    scored = stored(counts.withColumn("score", anomaly(F.struct(*inputs))), "anomaly-scores")
-    judged = labels.where("quality is not null").select("doc_id", "quality").distinct()
-    threshold = _threshold(
+    scored = stored(counts.withColumn("scores", anomaly(F.struct(*inputs))), "anomaly-scores")
+    judged = labels.where("quality is not null").select("doc_id", (F.col("quality") > 0).alias("good")).distinct()
+    steps = F.transform("scores", lambda s: F.floor(s * SCORE_STEPS).cast("int"))
+    thresholds = _thresholds(
         scored.where(~F.col("base_failed"))
         .join(judged, "doc_id")
-        .groupBy((F.col("quality") > 0).alias("quality"), F.floor(F.col("score") * SCORE_STEPS).cast("int").alias("step"))
+        .select("good", F.posexplode(steps).alias("forest", "step"))
+        .groupBy("forest", "good", "step")
         .agg(F.count("*").alias("n"))
-        .collect()
-    )
-    return scored.withColumn(
-        "kept", ~F.col("base_failed") & (F.floor(F.col("score") * SCORE_STEPS) < F.lit(threshold * SCORE_STEPS))
+        .collect(),
+        len(forests),
     )
+    usual = F.forall(F.arrays_zip(steps.alias("at"), F.array(*map(F.lit, thresholds)).alias("most")), lambda x: x["at"] < x["most"])
+    return scored.withColumn("kept", ~F.col("base_failed") & usual)

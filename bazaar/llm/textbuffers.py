@@ -126,10 +126,20 @@ def runs_of(groups: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndar
     return order, new
 
 
+def with_added(frame: DataFrame, added: str) -> tuple[list[str], T.StructType]:
+    """The columns that stay when ``added`` ones take the place of ``text``, and the schema of both."""
+    new = T.StructType.fromDDL(added)
+    kept = [c for c in frame.columns if c != "text" and c not in new.names]
+    return kept, T.StructType([frame.schema[c] for c in kept] + new.fields)
+
+
 def map_texts(frame: DataFrame, compute: Callable[[Chunk], Sequence], added: str, limit: int = CHUNK_BYTES) -> DataFrame:
-    """Replace column ``text`` by the columns ``added`` that ``compute`` returns for each chunk of texts."""
-    kept = [c for c in frame.columns if c != "text"]
-    schema = T.StructType([frame.schema[c] for c in kept] + T.StructType.fromDDL(added).fields)
+    """Replace column ``text`` by the columns ``added`` that ``compute`` returns for each chunk of texts.
+
+    Other columns stay, but for those that have the name of an added one.
+    """
+    kept, schema = with_added(frame, added)
+    frame = frame.select(*kept, "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,7 +1,9 @@
 """Toxicity: the passages of a text that score highest, and how surprising they are.
 
-Every word has a log-odds score, toxic against clean, under Dirichlet priors;
-scores that its counts do not support are 0, and each word costs ``DRIFT``.  One
+Every word has a log-odds score, toxic against clean, under Dirichlet priors.
+Inflected and compound words are rare one by one but share their beginnings, so
+a word is scored by itself or by one of its beginnings, whichever the counts
+support best.  What they do not support is 0, and each word costs ``DRIFT``.  One
 scan finds all maximal scoring segments of a text.  Extreme-value theory tells
 how high a segment of a clean text of that length would score by chance, which
 makes short and long texts comparable, and a logistic curve fitted to labelled
@@ -9,7 +11,8 @@ texts turns the evidence of all significant segments into a probability.
 
 Null and wordless texts have no segment and get the probability of no
 evidence.  Repeated rows score alike.  Labels that contradict each other count
-as toxic.  Without toxic and clean labelled texts, every score is 0.
+as toxic.  Without toxic and clean
+labelled texts in both halves of the sample, every score is 0.
 
 The labelled sample is bounded by ``SAMPLE_ROWS`` and so is the word table by
 ``CLASSES``; all texts are scored in full.
@@ -27,14 +30,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.llm.storage import stored
-from bazaar.llm.textbuffers import Chunk, chunks, map_texts
+from bazaar.llm.textbuffers import Chunk, chunks, map_texts, runs_of
 
-#: Words share this many score classes, whatever the size of the vocabulary.
-CLASSES = 1 << 18
+#: Words and beginnings of words share this many score classes, whatever the size of the vocabulary.
+CLASSES = 1 << 19
+#: Bytes of a word that count as a beginning.
+BEGINNINGS = (4, 5, 6, 7, 8)
 #: Labelled documents from which the scores are learned, chosen by a hash of their id.
 SAMPLE_ROWS = 50_000
-#: Weight of the prior: so many words spread as in all labelled texts, and this much for every class.
-PRIOR_WORDS, PRIOR_FLAT = 1_000.0, 0.5
+#: Weight of the prior, in texts: so many with every class as common as in all labelled texts, and so many with and without it.
+PRIOR_TEXTS, PRIOR_FLAT = 2.0, 1.0
 #: Standard deviations by which a word's log-odds must differ from 0 to count.
 MIN_DEVIATIONS = 3.0
 DRIFT = 0.5
@@ -44,32 +49,41 @@ MAX_CHANCE = 0.05
 
 @dataclass
 class WordScores:
-    """Score per word class and the extreme-value parameters of the best segment in clean text."""
+    """Score and support per class, and the extreme-value parameters of the best segment in clean text."""
 
     scores: np.ndarray
+    support: np.ndarray
     decay: float
     rate: float
 
     @classmethod
-    def learn(cls, toxic: np.ndarray, clean: np.ndarray) -> WordScores:
-        both = toxic + clean
-        prior = PRIOR_FLAT + PRIOR_WORDS * both / max(both.sum(), 1)
-        size = prior.sum()
-        odds = []
-        for counts in (toxic, clean):
-            odds.append(np.log(counts + prior) - np.log(counts.sum() + size - counts - prior))
-        spread = np.sqrt(1 / (toxic + prior) + 1 / (clean + prior))
-        difference = odds[0] - odds[1]
-        scores = np.where(np.abs(difference) > MIN_DEVIATIONS * spread, difference, 0.0) - DRIFT
-        share = (clean + prior) / (clean.sum() + size)
-        return cls(scores.astype(np.float32), _decay(scores, share), 1.0)
+    def learn(cls, holders: np.ndarray, texts: np.ndarray) -> WordScores:
+        """From the number of clean and of toxic texts that hold each class, and of all such texts."""
+        share = holders.sum(axis=0) / texts.sum()
+        odds, variance = [], 0.0
+        for held, total in zip(holders, texts, strict=True):
+            with_it = held + PRIOR_FLAT + PRIOR_TEXTS * share
+            without = total - held + PRIOR_FLAT + PRIOR_TEXTS * (1 - share)
+            odds.append(np.log(with_it / without))
+            variance = variance + 1 / with_it
+        difference = odds[1] - odds[0]
+        support = difference / np.sqrt(variance)
+        scores = np.where(np.abs(support) > MIN_DEVIATIONS, difference, 0.0)
+        usual = holders[0] + PRIOR_FLAT * (share > 0)
+        return cls(scores.astype(np.float32), support.astype(np.float32), _decay(scores - DRIFT, usual / usual.sum()), 1.0)
 
     def evidence(self, chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per text: words, best segment score, and the summed surprise of its significant segments."""
         chunk = chunk.lowered()
         starts, ends = _letters(chunk)
         first = chunk.owners(starts)
-        scores = self.scores[_classes(chunk, starts, ends)]
+        scores = np.zeros(len(starts), dtype=np.float32)
+        most = np.full(len(starts), MIN_DEVIATIONS, dtype=np.float32)
+        for word in _classes(chunk, starts, ends):
+            support = np.abs(self.support[word])
+            better = support > most
+            scores[better], most[better] = self.scores[word[better]], support[better]
+        scores -= DRIFT
         sums = np.concatenate(([0.0], np.cumsum(scores, dtype=np.float64)))
         words = np.diff(first)
         best, surprise = np.zeros(chunk.texts), np.zeros(chunk.texts)
@@ -112,8 +126,11 @@ def _letters(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     return chunk._runs(((data >= 97) & (data <= 122)) | (data >= 128))
 
 
-def _classes(chunk: Chunk, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return (chunk.hashes(starts, ends) % np.uint64(CLASSES)).astype(np.int64)
+def _classes(chunk: Chunk, starts: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
+    """The classes of all words, and then those of their beginnings of each length."""
+    for length in (None, *BEGINNINGS):
+        part = chunk.hashes(starts, ends if length is None else np.minimum(ends, starts + length))
+        yield ((part ^ np.uint64(length or 0)) % np.uint64(CLASSES)).astype(np.int64)
 
 
 def _decay(scores: np.ndarray, share: np.ndarray) -> float:
@@ -131,7 +148,10 @@ def _decay(scores: np.ndarray, share: np.ndarray) -> float:
 
 
 def _word_counts(sample: DataFrame) -> np.ndarray:
-    """Counts by fold (0, 1), label (clean, toxic) and word class."""
+    """Documents that hold each word class, by fold (0, 1) and label (clean, toxic).
+
+    A word that one text repeats counts once: it says no more about other texts.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((4, CLASSES), dtype=np.int64)
@@ -140,8 +160,11 @@ def _word_counts(sample: DataFrame) -> np.ndarray:
             for chunk in chunks(batch.column("text")):
                 low = chunk.lowered()
                 starts, ends = _letters(low)
-                kind = np.repeat(kinds[chunk.first : chunk.first + chunk.texts], np.diff(low.owners(starts)))
-                np.add.at(counts, (kind, _classes(low, starts, ends)), 1)
+                document = np.repeat(np.arange(chunk.first, chunk.first + chunk.texts), np.diff(low.owners(starts)))
+                for word in _classes(low, starts, ends):
+                    order, new = runs_of(document, word)
+                    once = order[new]
+                    np.add.at(counts, (kinds[document[once]], word[once]), 1)
         kind, word = np.nonzero(counts)
         yield pa.RecordBatch.from_arrays(
             [pa.array(kind.astype(np.int32)), pa.array(word.astype(np.int32)), pa.array(counts[kind, word])],
@@ -176,11 +199,15 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel | N
     )
     # at most SAMPLE_ROWS pairs of numbers
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    counts = _word_counts(sample)
-    if not counts.sum(axis=(0, 2)).all():
+    texts = np.zeros(4)
+    for row in sample.groupBy("kind").count().collect():
+        texts[row["kind"]] = row["count"]
+    texts = texts.reshape(2, 2)
+    if not texts.all():
         return None
+    holders = _word_counts(sample)
     # each half is judged by what the other half teaches, as unseen texts will be
-    halves = [WordScores.learn(counts[1 - half, 1], counts[1 - half, 0]) for half in range(2)]
+    halves = [WordScores.learn(holders[1 - half], texts[1 - half]) for half in range(2)]
 
     def judge(halves: list[WordScores]) -> pd.DataFrame:
         def both(chunk: Chunk) -> list[np.ndarray]:
@@ -195,7 +222,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel | N
         )
 
     clean = judge(halves).query("toxic == 0")
-    words = WordScores.learn(counts[:, 1].sum(axis=0), counts[:, 0].sum(axis=0))
+    words = WordScores.learn(holders.sum(axis=0), texts.sum(axis=0))
     for half in (*halves, words):
         # the most likely rate, given the decay, of best segments in clean texts
         half.rate = float(len(clean) / max((clean["words"] * np.exp(-half.decay * clean["best"])).sum(), 1e-9))
