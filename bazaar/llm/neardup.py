@@ -10,12 +10,12 @@ Documents that share a key are candidates, and only their full sets decide:
 
 1. documents with equal sets are one class from the start;
 2. in each bucket every class is compared with one leader;
-3. classes of a bucket that are still apart are compared with each other, unless
-   their distances to the leader already rule a link out (the Jaccard distance
-   obeys the triangle inequality).
+3. classes that share a bucket but are still apart are compared with each other,
+   too, within the join that brings them together; only links leave it.  A class
+   whose shingles are mostly in no other one still in question is left out.
 
-Step 3 loses no link of a bucket, and no bucket is ever expanded into the pairs
-of its whole membership.
+Step 3 loses no link of a bucket, and pairs within a component found so far are
+never formed.
 
 A text with fewer than five words is one run of its words.  A null or wordless
 text has an empty set and is linked with nothing.  Rows that repeat a
@@ -149,8 +149,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     links = compared.where(linked).select("a", "b")
     first = connected_components(links)
 
-    rest = _still_apart(buckets, compared, first)
-    more = _confirmed(rest, sets).where(linked).select("a", "b")
+    more = _links_between(buckets, first, classes, sets)
     groups = connected_components(links.unionByName(more))
 
     by_content = (
@@ -170,24 +169,43 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     )
 
 
-def _still_apart(buckets: DataFrame, compared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of a bucket in different components that their distances to its leader don't rule out."""
-    similarity = compared.select(
-        F.col("a").alias("leader"), F.col("b").alias("rep"), (F.col("shared") / F.col("either")).alias("near")
+def _links_between(buckets: DataFrame, groups: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links ``a``-``b`` between classes that share a bucket and are in different components so far."""
+    component = groups.select(F.col("node").alias("rep"), "component")
+    placed = buckets.join(component, "rep", "left").withColumn("component", F.coalesce("component", "rep"))
+    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    open_ = placed.join(mixed.where("low <> high").select("key"), "key").select("rep", "component").distinct()
+    questioned = stored(sets.join(open_, "rep"), "still-apart")
+
+    # a shingle that only one of them has can be part of no link
+    own = (
+        questioned.select("rep", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("rep").alias("rep"), F.count("*").alias("n"))
+        .where("n = 1")
+        .groupBy("rep")
+        .agg(F.count("*").alias("own"))
     )
-    placed = (
-        buckets.join(similarity, ["leader", "rep"])
-        .join(groups.select(F.col("node").alias("rep"), "component"), "rep", "left")
-        .select("key", "rep", "near", F.coalesce("component", "rep").alias("component"))
+    size = F.size("shingles")
+    common = size - F.coalesce("own", F.lit(0))
+    able = (
+        questioned.join(own, "rep", "left")
+        .select("rep", "component", "shingles", size.alias("size"), common.alias("common"))
+        .where(f"100 * common >= {MIN_SIMILARITY_PERCENT} * size")
+        .join(classes.select("rep", F.slice("bands", 1, BANDS).alias("bands")), "rep")
+    )
+    # whoever shares a combined key shares its first band, of which there are fewer
+    banded = stored(able.select("*", F.explode("bands").alias("band")), "open-bands")
+    left, right = (
+        banded.select("band", *(F.col(c).alias(f"{c}_{side}") for c in able.columns)) for side in "ab"
     )
-    mixed = (
-        placed.groupBy("key")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low <> high")
-        .select("key")
+    enough = lambda shared: f"100 * {shared} >= {MIN_SIMILARITY_PERCENT} * (size_a + size_b - {shared})"
+    linked = F.expr(
+        "rep_a < rep_b and component_a <> component_b"
+        f" and {enough('least(common_a, common_b)')}"
+        # once for each pair
+        " and get(array_intersect(bands_a, bands_b), 0) = left.band"
+        f" and {enough('size(array_intersect(shingles_a, shingles_b))')}"
     )
-    left = placed.join(mixed, "key").select("key", F.col("rep").alias("a"), F.col("near").alias("near_a"), F.col("component").alias("of_a"))
-    right = placed.select("key", F.col("rep").alias("b"), F.col("near").alias("near_b"), F.col("component").alias("of_b"))
-    gap = 1 - MIN_SIMILARITY_PERCENT / 100 + 1e-9
-    apart = F.expr(f"a < b and of_a <> of_b and abs(near_a - near_b) <= {gap}")
-    return left.join(right, "key").where(apart).select("a", "b").distinct()
+    met = left.alias("left").join(right.alias("right"), (F.col("left.band") == F.col("right.band")) & linked)
+    return met.select(F.col("rep_a").alias("a"), F.col("rep_b").alias("b")).distinct()
