@@ -100,7 +100,7 @@ def _align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if cut:
                 ids.append(doc)
                 gone.append(cut)
-        yield pd.DataFrame({"doc_id": pd.Series(ids, dtype="int64"), "cut": gone})
+        yield pd.DataFrame({"doc_id": pd.Series(ids, dtype="int64"), "cut": pd.Series(gone, dtype="object")})
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
