@@ -35,7 +35,7 @@ from bazaar.llm.textbuffers import chunks, with_added
 #: How texts are cut into words before any merge: contractions, letters, digits, other signs and blanks.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Words remembered by a task before it forgets them all, and the longest word worth remembering.
-REMEMBERED, LONGEST = 400_000, 64
+REMEMBERED, LONGEST = 200_000, 64
 #: Texts encoded together, in bytes.
 BATCH_BYTES = 1 << 20
 _NEVER = np.int64(1 << 40)
