@@ -142,8 +142,11 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     return LanguageModel(gram_counts(known).toArrow())
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Replace ``text`` by ``lang_pred``, ``score`` (that language's share) and ``n_languages``."""
+def identify_languages(documents: DataFrame, model: LanguageModel, keep_text: bool = False) -> DataFrame:
+    """Replace ``text`` by ``lang_pred``, ``score`` (that language's share) and ``n_languages``.
+
+    With ``keep_text``, texts stay; those without letters become null.
+    """
     names = pa.array([*model.languages, UNKNOWN], pa.string())
 
     def predict(chunk: Chunk) -> list:
@@ -156,4 +159,4 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     readable = documents.withColumn("text", F.when(lettered, F.col("text")))
-    return map_texts(readable, predict, "lang_pred string, score double, n_languages int")
+    return map_texts(readable, predict, "lang_pred string, score double, n_languages int", keep_text)

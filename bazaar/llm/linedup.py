@@ -129,7 +129,8 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """All columns of ``documents`` with the repeated passages gone from ``text``, and ``n_cut``, the lines deleted."""
     cuts = stored(repeated_lines(documents), "repeated-lines").select(F.col("doc_id").alias("cut_id"), "cut")
     rows = documents.select("doc_id", "text", F.struct(*(c for c in documents.columns if c != "text")).alias("row"))
-    joined = rows.join(cuts, F.col("doc_id") == F.col("cut_id"), "left")
+    # sorted by id at any size, so that the need for memory and disk is known from small runs
+    joined = rows.join(cuts.hint("merge"), F.col("doc_id") == F.col("cut_id"), "left")
     lines = F.split("text", "\n", -1)
     # places are looked up in a set, which keeps this linear in long texts
     places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "cut")

@@ -133,18 +133,21 @@ def with_added(frame: DataFrame, added: str) -> tuple[list[str], T.StructType]:
     return kept, T.StructType([frame.schema[c] for c in kept] + new.fields)
 
 
-def map_texts(frame: DataFrame, compute: Callable[[Chunk], Sequence], added: str, limit: int = CHUNK_BYTES) -> DataFrame:
+def map_texts(frame: DataFrame, compute: Callable[[Chunk], Sequence], added: str, keep_text: bool = False) -> DataFrame:
     """Replace column ``text`` by the columns ``added`` that ``compute`` returns for each chunk of texts.
 
-    Other columns stay, but for those that have the name of an added one.
+    Other columns stay, but for those that have the name of an added one; with
+    ``keep_text`` the text comes before the added ones.
     """
-    kept, schema = with_added(frame, added)
+    kept, schema = with_added(frame, f"text string, {added}" if keep_text else added)
     frame = frame.select(*kept, "text")
+    if keep_text:
+        kept = [*kept, "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             others = batch.select(kept)
-            for chunk in chunks(batch.column("text"), limit):
+            for chunk in chunks(batch.column("text")):
                 columns = others.slice(chunk.first, chunk.texts).columns + [
                     x if isinstance(x, pa.Array) else pa.array(x) for x in compute(chunk)
                 ]
