@@ -3,7 +3,8 @@
 Each stage takes what the one before it kept: ``(spark, docs, tables_dir)``.
 All but the last return the columns of ``documents``; between two stages the
 documents are written as Parquet and read again, so that a lost executor costs
-one stage's work at most.
+one stage's work at most.  Decisions are joined to the texts by sorting both, at
+any size, so that the need for memory and disk is known from small runs.
 """
 
 from __future__ import annotations
@@ -22,10 +23,10 @@ MIN_LANGUAGE_SHARE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop texts without letters and those without a main language."""
     model = languages.learn_languages(docs)
-    rows = docs.select("text", F.struct("*").alias("row"))
-    found = languages.identify_languages(rows, model)
+    others = [c for c in docs.columns if c != "text"]
+    found = languages.identify_languages(docs.select("text", F.struct(*others).alias("row")), model, keep_text=True)
     known = (F.col("lang_pred") != languages.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SHARE)
-    return found.where(known).select("row.*")
+    return found.where(known).select("text", "row.*").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
     dropped = stored(neardup.near_duplicates(docs).where(~F.col("kept")).select("doc_id"), "near-duplicates")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     copies = mixture.mix_sources(docs).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("copies"))
     taken = stored(copies.where("copies > 0"), "copies-to-take")
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    joined = rows.join(taken, F.col("doc_id").eqNullSafe(F.col("mixed_id")))
+    joined = rows.join(taken.hint("merge"), F.col("doc_id").eqNullSafe(F.col("mixed_id")))
     return joined.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 
