@@ -15,8 +15,8 @@ from bazaar.functions.schemas import EVENT_FIELDS, EVENT_SCHEMA
 
 # Accepted layouts of the event timestamp text: date, 'T' or a space, time,
 # an optional fraction and an optional 'Z' or +hh:mm / -hh:mm offset.
-TIMESTAMP_LAYOUT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
+TIMESTAMP_LAYOUT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
+_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})\z"
 
 # JSON reader options: names and strings may be single-quoted, NaN is a number.
 JSON_OPTIONS = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "true", "mode": "PERMISSIVE"}
@@ -49,7 +49,9 @@ def decode_events(lines: DataFrame, column: str = "value", keep: tuple[str, ...]
     # being pushed below with the parser copied into them, so each line is
     # parsed exactly once.  A NULL struct (an unusable line) gives one row of NULLs.
     parsed = lines.select(*keep, F.inline(F.array(F.from_json(F.col(column), EVENT_SCHEMA, JSON_OPTIONS))))
-    return parsed.withColumn("event_time", parse_event_time(F.col("timestamp")))
+    # the reader takes the text "Infinity" for a number
+    finite = F.when(F.abs("price") != float("inf"), F.col("price"))
+    return parsed.withColumns({"price": finite, "event_time": parse_event_time(F.col("timestamp"))})
 
 
 def all_fields_null(prefix: str = "") -> Column:

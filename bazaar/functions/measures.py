@@ -5,20 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Prices are summed as decimals so that totals do not depend on row order;
-# NaN, infinite and NULL prices become NULL here and are left out of the sum.
+# Prices are summed as decimals so that totals do not depend on row order.
 PRICE_DECIMAL = "decimal(28,6)"
 
 
 def exact_price(price: Column | str = "price") -> Column:
-    """The price as an exact decimal, NULL when it is NULL, NaN or infinite."""
+    """The price as an exact decimal, NULL when it is NULL, NaN or out of range."""
     col = F.col(price) if isinstance(price, str) else price
     return col.try_cast(PRICE_DECIMAL)
 
 
 def exact_sum(price: Column | str = "price") -> Column:
-    """Exact sum of the summable prices, returned as a double; NULL when none."""
-    return F.sum(exact_price(price)).cast("double")
+    """Sum of the prices that are neither NULL nor NaN, as a double; NULL when there are none.
+
+    Exact for all prices that the decimal type holds; larger ones are added as doubles.
+    """
+    col = F.col(price) if isinstance(price, str) else price
+    exact = F.sum(exact_price(col)).cast("double")
+    beyond = F.sum(F.when(exact_price(col).isNull() & ~F.isnan(col), col))
+    return F.coalesce(exact + beyond, exact, beyond)
 
 
 def count_when(cond: Column) -> Column:

@@ -57,26 +57,40 @@ def cumulative_graph_sizes(events: DataFrame, step: str) -> DataFrame:
     )
 
 
+def _leaders_of_changed(touches: DataFrame, alive: DataFrame, k: int) -> DataFrame:
+    """Vertices (``id, type``) among the first ``k`` of those that appeared or gained an edge in some step."""
+    changes = touches.unionByName(alive.select("id", "step", F.lit(0).cast("long").alias("n")))
+    so_far = Window.partitionBy("id").orderBy("step")
+    degrees = changes.groupBy("id", "step").agg(F.sum("n").alias("n")).withColumn("degree", F.sum("n").over(so_far))
+    typed = degrees.join(alive.select("id", "type", F.col("step").alias("_born")), "id").where("_born <= step")
+    place = F.row_number().over(Window.partitionBy("step").orderBy(*degree_order()))
+    return typed.withColumn("_place", place).where(F.col("_place") <= k).select("id", "type").distinct()
+
+
 def top_vertices_per_step(events: DataFrame, step: str, k: int = 10) -> DataFrame:
     """The ``k`` most connected vertices of the cumulative graph after each step.
 
     A vertex's degree after step ``s`` counts the distinct edges touching its
-    id first seen at or before ``s``.  The step table (one row per step) is
-    broadcast into the two range joins; the per-step ranking keeps ``k`` rows
-    per step before its shuffle.  Columns ``step, rank, id, type, degree``.
+    id first seen at or before ``s``.  Degrees never fall, so a vertex can only
+    be among the first ``k`` if it was so among those that changed in the step of
+    its last change.  Only these candidates, at most ``k`` per step, are ranked in
+    every later step.  Columns ``step, rank, id, type, degree``.
     """
     firsts = first_seen(events, step)
-    steps = F.broadcast(events.select(F.col(step).alias("at")).distinct())
+    steps = events.select(F.col(step).alias("at")).distinct()
     touches = (
         firsts.where(F.col("is_edge"))
         .select(F.inline(F.array(F.struct(F.col("src").alias("id"), "step"), F.struct(F.col("dst").alias("id"), "step"))))
         .groupBy("id", "step")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    alive = firsts.where(~F.col("is_edge")).select(F.col("src").alias("id"), "type", "step")
+    candidates = _leaders_of_changed(touches, alive, k)
+    touches = touches.join(candidates.select("id").distinct(), "id", "left_semi")
+    alive = alive.join(candidates, ["id", "type"], "left_semi")
     degree_at = (
         touches.join(steps, F.col("step") <= F.col("at")).groupBy("id", "at").agg(F.sum("n").alias("degree"))
     )
-    alive = firsts.where(~F.col("is_edge")).select(F.col("src").alias("id"), "type", "step")
     grid = alive.join(steps, F.col("step") <= F.col("at")).select("id", "type", "at")
     scored = grid.join(degree_at, ["id", "at"], "left").select(
         "at", "id", "type", F.coalesce(F.col("degree"), F.lit(0)).cast("long").alias("degree")

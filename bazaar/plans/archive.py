@@ -11,7 +11,7 @@ from bazaar.operators import growth
 from bazaar.operators import windows as W
 from bazaar.sources import archive as A
 from bazaar.sources.snapshots import SnapshotStore
-from bazaar.sources.tables import read_lines, spread_narrow_scan, table_path
+from bazaar.sources.tables import read_lines, table_path
 from bazaar.sources.workspace import fresh_dir
 
 AS_OF_BATCH = 15000
@@ -121,7 +121,7 @@ def graph_as_of_batch(spark: SparkSession, tables_dir: str, batch_id: int = AS_O
 
 
 def _decoded_batches(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int]:
-    lines = A.lines_with_batches(spread_narrow_scan(read_lines(spark, tables_dir), "line_id"))
+    lines = A.lines_with_batches(read_lines(spark, tables_dir))
     decoded = decode_events(lines, keep=("batch_index",))
     return decoded, _max_batch(_archive(spark, tables_dir))
 

@@ -37,17 +37,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed raw lines: ``line_id, landed_at, source_file, value``."""
     return read_table(spark, tables_dir, "event_lines")
-
-
-def spread_narrow_scan(frame: DataFrame, key: str) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A large file written as a single row group is read by one task; before a
-    CPU-heavy step such as JSON decoding its rows are hashed on ``key`` over
-    all cores.  Scans of many files already have enough splits and are left
-    as they are, so no shuffle is added at scale.
-    """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() < cores:
-        return frame.repartition(cores, key)
-    return frame
