@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.functions.events import decode_events
+from bazaar.functions.times import utc_date
 from bazaar.operators import graph as G
-from bazaar.operators import profiles, quality, views
+from bazaar.operators import profiles, quality, trends, views
 from bazaar.operators import windows as W
-from bazaar.sources.tables import read_lines
+from bazaar.sources.tables import read_lines, read_table
 from bazaar.sources.workspace import checkpoint_root
 
 
@@ -251,8 +252,6 @@ def landing_lag_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _events_by_landing_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from bazaar.functions.times import utc_date
-
     checkpoint_root(spark)
     decoded = decoded_lines(spark, tables_dir, keep=("landed_at",))
     # growth reads the events in several passes: decode once, keep the five columns they use
@@ -276,6 +275,28 @@ def daily_top_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top.select(F.col("step").alias("day"), "rank", "id", "type", "degree")
 
 
+def seller_daily_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Growth of each seller per landing day: products newly offered and purchase value."""
+    checkpoint_root(spark)
+    decoded = decoded_lines(spark, tables_dir, keep=("landed_at",))
+    day = utc_date("landed_at").alias("day")
+    return trends.seller_days(decoded.select(day, "seller_id", "product_id", "action_type", "price").checkpoint())
+
+
+def category_price_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact median price per category and event day, against the day before."""
+    checkpoint_root(spark)
+    day = utc_date("event_time").alias("day")
+    return trends.median_price_drift(events_of_lines(spark, tables_dir).select(day, "product_cat", "price").checkpoint())
+
+
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per first day of activity, the share of users active again each day after, over archive and lines."""
+    stored = read_table(spark, tables_dir, "event_archive")
+    both = [e.select("user_id", utc_date("event_time").alias("day")) for e in (stored, events_of_lines(spark, tables_dir))]
+    return trends.retention(both[0].unionByName(both[1]))
+
+
 # -- iterative graph algorithms ----------------------------------------------
 
 
@@ -287,6 +308,14 @@ def vertex_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pagerank(g.edges, g.vertices)
 
 
+def vertex_pagerank_weighted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank in which each link counts with its number of interactions."""
+    from bazaar.operators.centrality import pagerank
+
+    g = materialised_line_graph(spark, tables_dir)
+    return pagerank(g.edges, g.vertices, weight=F.col("weight"))
+
+
 def graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected communities of users, sellers and products, edge direction ignored."""
     from bazaar.operators.centrality import component_sizes, connected_components
