@@ -1,128 +1,77 @@
 r"""Removal of passages that an earlier document already holds.
 
-Lines that few documents hold point to overlapping documents.  A later document
-is paired with the first holder of each line that it shares, so that even a
-line in a million documents gives a million pairs and not their square, and no
-line is too frequent to count.
-Each pair is aligned by patience diff on line hashes, and common blocks of at
-least ``MIN_BLOCK_WORDS`` words are deleted from the later document.  The first
-holder of a line never loses it, so nothing vanishes from the corpus.
+A passage is a run of whole lines with at least ``MIN_BLOCK_WORDS`` words.  Every
+line of a document that lies in a passage which an earlier document holds, too,
+is deleted, however often and in whatever order either of them has its passages.
+
+No two documents are compared for this.  From each line the shortest passage that
+begins there is taken, and the shortest that ends there.  Those within a longer
+passage cover all of it, so it is enough to look up the first holder of each:
+two keys per line at most, and a passage in a million documents costs a million
+rows and not their square.  A deleted line stays in an earlier document, so the
+first holder of a line never loses it and nothing vanishes from the corpus.
 
 "Later" means a larger ``doc_id``.  Lines are what stands between ``\n``.  A
-null text, a text without shared lines and a row without ``doc_id`` stay as
+null text, a text without shared passages and a row without ``doc_id`` stay as
 they are.  Rows that repeat a ``doc_id`` lose the lines that any of them loses.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections.abc import Iterator
-
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.llm.storage import stored
+from bazaar.llm.textbuffers import Chunk, map_texts
 
-#: A common block shorter than this stays: headings and stock phrases recur in clean texts.
+#: A common passage shorter than this stays: headings and stock phrases recur in clean texts.
 MIN_BLOCK_WORDS = 20
 
 
-def _increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The longest run of ``pairs`` (ascending in the first item) that ascends in the second, too."""
-    tails: list[int] = []
-    at: list[int] = []
-    before = [-1] * len(pairs)
-    for i, (_, y) in enumerate(pairs):
-        k = bisect_left(tails, y)
-        before[i] = at[k - 1] if k else -1
-        tails[k : k + 1] = [y]
-        at[k : k + 1] = [i]
-    out = []
-    i = at[-1] if at else -1
-    while i >= 0:
-        out.append(pairs[i])
-        i = before[i]
-    return out[::-1]
-
-
-def patience_blocks(a: list[int], b: list[int]) -> list[tuple[int, int, int]]:
-    """Aligned common blocks ``(start in a, start in b, lines)`` of two line sequences, in order.
-
-    Lines found once on either side anchor the alignment; between two anchors
-    the same is tried again, and matches next to an anchor extend it.
-    """
-    matched: list[tuple[int, int]] = []
-    todo = [(0, len(a), 0, len(b))]
-    while todo:
-        a0, a1, b0, b1 = todo.pop()
-        while a0 < a1 and b0 < b1 and a[a0] == b[b0]:
-            matched.append((a0, b0))
-            a0, b0 = a0 + 1, b0 + 1
-        while a0 < a1 and b0 < b1 and a[a1 - 1] == b[b1 - 1]:
-            a1, b1 = a1 - 1, b1 - 1
-            matched.append((a1, b1))
-        if a0 == a1 or b0 == b1:
-            continue
-        once_a, once_b = _once(a, a0, a1), _once(b, b0, b1)
-        anchors = _increasing([(i, once_b[x]) for x, i in once_a.items() if x in once_b])
-        if not anchors:
-            continue
-        matched += anchors
-        for (i, j), (k, m) in zip([(a0 - 1, b0 - 1), *anchors], [*anchors, (a1, b1)], strict=True):
-            if i + 1 < k and j + 1 < m:
-                todo.append((i + 1, k, j + 1, m))
-    blocks: list[tuple[int, int, int]] = []
-    for i, j in sorted(matched):
-        if blocks and (i, j) == (blocks[-1][0] + blocks[-1][2], blocks[-1][1] + blocks[-1][2]):
-            blocks[-1] = (*blocks[-1][:2], blocks[-1][2] + 1)
-        else:
-            blocks.append((i, j, 1))
-    return blocks
-
-
-def _once(lines: list[int], start: int, stop: int) -> dict[int, int]:
-    """Lines that occur once in the range, with their places, in order."""
-    found: dict[int, int] = {}
-    for i in range(start, stop):
-        found[lines[i]] = -1 if lines[i] in found else i
-    return {x: i for x, i in found.items() if i >= 0}
-
-
-def _align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        ids, gone = [], []
-        for doc, later, earlier, words in zip(batch["doc_id"], batch["later"], batch["earlier"], batch["words"], strict=True):
-            cut: list[int] = []
-            for start, _, length in patience_blocks(later.tolist(), earlier.tolist()):
-                if words[start : start + length].sum() >= MIN_BLOCK_WORDS:
-                    cut.extend(range(start, start + length))
-            if cut:
-                ids.append(doc)
-                gone.append(cut)
-        yield pd.DataFrame({"doc_id": pd.Series(ids, dtype="int64"), "cut": pd.Series(gone, dtype="object")})
+def _passages(chunk: Chunk) -> list:
+    """Per text, a hash of each shortest passage, with the places of its first and last line."""
+    breaks = np.flatnonzero(chunk.data == 10)
+    starts = np.sort(np.concatenate((chunk.bounds[:-1], breaks + 1)))
+    ends = np.sort(np.concatenate((breaks, chunk.bounds[1:])))
+    first = np.searchsorted(breaks, chunk.bounds) + np.arange(chunk.texts + 1)
+    owner = np.repeat(np.arange(chunk.texts), np.diff(first))
+    words, _ = chunk.words()
+    # words before each line, and before the end of the last
+    before = np.concatenate((np.searchsorted(words, starts), [len(words)]))
+    line = np.arange(len(starts))
+    last = np.searchsorted(before, before[:-1] + MIN_BLOCK_WORDS) - 1
+    begun = last < first[owner + 1]
+    begin = np.searchsorted(before, before[1:] - MIN_BLOCK_WORDS, side="right") - 1
+    ended = begin >= first[owner]
+    runs = np.concatenate((line[begun] * len(line) + last[begun], begin[ended] * len(line) + line[ended]))
+    start, stop = np.divmod(np.unique(runs), max(len(line), 1))
+    offset = first[owner[start]]
+    fields = {
+        "passage": pa.array(chunk.hashes(starts[start], ends[stop]).view(np.int64)),
+        "start": pa.array((start - offset).astype(np.int32)),
+        "stop": pa.array((stop - offset).astype(np.int32)),
+    }
+    found = pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
+    return [pa.ListArray.from_arrays(pa.array(np.searchsorted(start, first).astype(np.int32)), found)]
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """Per document that repeats an earlier one, the places of the lines to delete (``doc_id``, ``cut``)."""
-    split = F.split("text", "\n", -1)
-    lined = stored(
-        documents.where("doc_id is not null and text is not null").select(
-            F.col("doc_id").cast("long").alias("doc_id"),
-            F.transform(split, lambda x: F.xxhash64(x)).alias("lines"),
-            F.transform(split, lambda x: F.regexp_count(x, F.lit(r"[^\x20\x09-\x0D]+"))).alias("words"),
-        ),
-        "line-hashes",
-    )
-    held = lined.select("doc_id", F.explode(F.arrays_zip("lines", "words")).alias("at")).where("at.words > 0")
-    held = held.select("doc_id", F.col("at.lines").alias("line"))
-    first = held.groupBy("line").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last")).where("source < last")
-    pairs = held.join(first, "line").where("doc_id > source").select("doc_id", "source").distinct()
-    later = lined.select("doc_id", F.col("lines").alias("later"), "words")
-    earlier = lined.select(F.col("doc_id").alias("source"), F.col("lines").alias("earlier"))
-    facing = pairs.join(later, "doc_id").join(earlier, "source").select("doc_id", "later", "earlier", "words")
-    cuts = facing.mapInPandas(_align, "doc_id long, cut array<int>")
-    return cuts.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("cut"))).alias("cut"))
+    texts = documents.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    found = map_texts(texts, _passages, "passages array<struct<passage:long,start:int,stop:int>>")
+    held = stored(found.select("doc_id", F.inline("passages")), "passages")
+    first = held.groupBy("passage").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last")).where("source < last")
+    repeated = held.join(first, "passage").where("doc_id > source")
+    runs = repeated.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("runs"))
+
+    def added(run, i):
+        # neither end of a run lies before that of the run before it, so only what is new is listed
+        start = F.greatest(run["start"], F.coalesce(F.get("runs", i - 1)["stop"] + 1, F.lit(0)))
+        return F.when(start <= run["stop"], F.sequence(start, run["stop"])).otherwise(F.array().cast("array<int>"))
+
+    return runs.select("doc_id", F.array_distinct(F.flatten(F.transform("runs", added))).alias("cut"))
 
 
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:

@@ -49,6 +49,19 @@ def near_duplicates(rows: list[tuple[int, str | None]]) -> dict[int, tuple[int,
     return {d: (len(s), find(d)) for d, s in sets.items()}
 
 
+def without_repeated_passages(rows: list[tuple[int, str]], least: int) -> dict[int, str]:
+    """doc_id -> text without the lines in any run of at least so many words that an earlier text holds; ids ascend."""
+    seen, left = set(), {}
+    for d, text in rows:
+        lines = text.split("\n")
+        runs = [(i, j) for i in range(len(lines)) for j in range(i + 1, len(lines) + 1)]
+        runs = [(i, j) for i, j in runs if len(WORD.findall("\n".join(lines[i:j]))) >= least]
+        cut = {k for i, j in runs if tuple(lines[i:j]) in seen for k in range(i, j)}
+        left[d] = "\n".join(x for k, x in enumerate(lines) if k not in cut)
+        seen |= {tuple(lines[i:j]) for i, j in runs}
+    return left
+
+
 def statistics(text: str | None) -> tuple[int, int, int, int, int]:
     text = text or ""
     words = WORD.findall(text)

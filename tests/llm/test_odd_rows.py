@@ -1,5 +1,7 @@
 """Every operator and stage on nulls, blanks, very long texts, repeated rows, clashing columns and empty tables."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,6 +93,31 @@ def test_repeated_passage_stays_in_its_first_document(spark, prose):
     assert found == {1: rows[0][1], 2: f"a title\n{prose(4, 9)}\nend", 3: rows[2][1], 4: ""}
 
 
+def test_every_repeated_passage_goes(spark, prose):
+    licence, other = f"{prose(1, 12)}\n\n{prose(2, 12)}", f"{prose(6, 15)}\n{prose(7, 15)}"
+    short = [prose(seed, 8) for seed in (11, 12, 13)]
+    rows = [
+        (1, short[0]),
+        (2, f"{short[1]}\nown"),
+        (3, f"{licence}\n{prose(3, 30)}\n{other}\n{licence}"),
+        (4, "\n".join(short)),
+        (5, f"start\n{licence}\nmiddle\n{licence}\nend"),
+        (6, f"{other}\nbetween\n{licence}\nlast"),
+        (7, "\n".join(["title", *short, "end"])),
+        (8, f"{short[2]}\n{short[0]}\nend"),
+    ]
+    found = {r.doc_id: r.text for r in linedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == dict(rows) | {5: "start\nmiddle\nend", 6: "between\nlast", 7: "title\nend"}
+
+
+def test_repeated_passages_of_random_texts(spark):
+    rng = random.Random(5)
+    lines = ["", " ", "a", "b c", "d " * 7, "e " * 12, "f " * 19, "g " * 20, "h " * 30]
+    rows = [(i, "\n".join(rng.choices(lines, k=rng.randrange(12)))) for i in range(300)]
+    found = {r.doc_id: r.text for r in linedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == brute.without_repeated_passages(rows, linedup.MIN_BLOCK_WORDS)
+
+
 def test_stages_on_odd_and_empty_documents(spark, odd_documents, empty_documents):
     for documents in (odd_documents, empty_documents):
         for name, stage in corpus_pipeline.STAGES:
