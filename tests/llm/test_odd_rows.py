@@ -70,6 +70,26 @@ def test_personal_data_of_odd_texts(spark):
     assert (11, 51, "secret") in found[5]
 
 
+@pytest.mark.parametrize(
+    ("before", "value", "after", "kind"),
+    # made-up data, none of it belongs to anyone
+    [
+        ("IBAN ", "DE89370400440532013000", " Bank", "iban"),
+        ("IBAN ", "DE89 3704 0044 0532 0130 00", " 100 EUR", "iban"),
+        ("IBAN ", "DE89370400440532013000", " BIC COBADEFF", "iban"),
+        ("AT12 IBAN ", "DE89 3704 0044 0532 0130 00", "", "iban"),
+        ("token=", "24be64439e3e49cf46b2d7c90f3602a3", "", "secret"),
+        ("export LONG_SERVICE_NAME_ACCESS_TOKEN=", "24be64439e3e49cf46b2d7c90f3602a3==", "\n", "secret"),
+        ("password: ", "a1b2" * 100, " end", "secret"),
+    ],
+)
+def test_values_next_to_other_text(spark, before, value, after, kind):
+    frame = spark.createDataFrame([(1, before + value + after)], "doc_id long, text string")
+    (row,) = personal.find_personal_data(frame).collect()
+    found = [(s.start, s.stop) for s in row.spans if s.kind == kind]
+    assert found == [(len(before), len(before) + len(value))]
+
+
 def test_urls_without_host(spark):
     rows = [(1, None), (2, "no address"), (3, "x://EXAMPLE.org/es/1"), (3, "x://EXAMPLE.org/es/1"), (None, "http://a.com/fr/?q"), (5, "://org")]
     found = urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string")).collect()
