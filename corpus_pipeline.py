@@ -38,9 +38,19 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    dropped = stored(neardup.near_duplicates(docs).where(~F.col("kept")).select("doc_id"), "near-duplicates")
-    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near-duplicates, one with the least ``doc_id``.
+
+    Rows are numbered and judged one by one, as ids may be missing or stand for different texts.
+    """
+    # stored, so that a row has the same number in every pass
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")), "numbered-rows")
+    groups = neardup.near_duplicates(rows.select(F.col("number").alias("doc_id"), F.col("row.text").alias("text")))
+    members = groups.select(F.col("doc_id").alias("number"), "component_id").join(
+        rows.select("number", F.col("row.doc_id").alias("doc_id")), "number"
+    )
+    order = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "number")
+    kept = stored(members.groupBy("component_id").agg(F.min(order).alias("first")).select("first.number"), "rows-to-keep")
+    return rows.join(kept.hint("merge"), "number", "left_semi").select("row.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

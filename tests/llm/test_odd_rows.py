@@ -144,3 +144,11 @@ def test_stages_on_odd_and_empty_documents(spark, odd_documents, empty_documents
             found = stage(spark, documents, "")
             assert name == "tokens" or found.columns == documents.columns
             found.collect()
+
+
+def test_near_duplicates_are_dropped_row_by_row(spark, prose):
+    first, second, third = (prose(seed, 60) for seed in (21, 22, 23))
+    rows = [(4, f"{first} end"), (2, first), (4, second), (None, third), (None, third), (5, second), (5, second), (6, None), (6, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = corpus_pipeline.drop_near_duplicates(spark, documents, "").collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(2, first), (4, second), (None, third), (6, None), (6, None)], key=str)
