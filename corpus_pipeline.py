@@ -16,16 +16,14 @@ from bazaar.llm import bpe, jobs, languages, linedup, mixture, neardup
 from bazaar.llm.storage import stored
 from bazaar.sources.tables import table_path
 
-#: Least share of a text that its main language must have.
-MIN_LANGUAGE_SHARE = 0.5
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop texts without letters and those without a main language."""
+    """Drop texts in no language: those without letters.  Texts in several languages stay."""
     model = languages.learn_languages(docs)
     others = [c for c in docs.columns if c != "text"]
     found = languages.identify_languages(docs.select("text", F.struct(*others).alias("row")), model, keep_text=True)
-    known = (F.col("lang_pred") != languages.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SHARE)
+    # without any labelled text all languages are unknown, and only texts without letters, null by now, can be told
+    known = F.col("lang_pred") != languages.UNKNOWN if model.languages else F.col("text").isNotNull()
     return found.where(known).select("text", "row.*").select(*docs.columns)
 
 

@@ -152,3 +152,12 @@ def test_near_duplicates_are_dropped_row_by_row(spark, prose):
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     found = corpus_pipeline.drop_near_duplicates(spark, documents, "").collect()
     assert sorted(map(tuple, found), key=str) == sorted([(2, first), (4, second), (None, third), (6, None), (6, None)], key=str)
+
+
+def test_texts_stay_without_known_or_main_language(spark, prose):
+    parts = [prose(seed, 200, 50, prefix) for seed, prefix in enumerate(("aka", "ebe", "ici"))]
+    rows = [(i, part, f"l{i}") for i, part in enumerate(parts)] + [(3, "\n".join(parts), None), (4, "12 ?!", None), (5, None, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for labelled in (documents, documents.withColumn("lang", F.lit(None).cast("string"))):
+        found = corpus_pipeline.keep_known_languages(spark, labelled, "").collect()
+        assert sorted((r.doc_id, r.text) for r in found) == [r[:2] for r in rows[:4]]
