@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm import bpe, languages, linedup, mixture, nearest, neardup, personal, quality, toxicity, urls
+from bazaar.llm import bpe, languages, linedup, mixture, nearest, neardup, personal, quality, resampling, toxicity, urls
 from bazaar.sources.tables import table_path
 
 #: The vocabulary file, in the folder that TOKENIZER_DIR names.
@@ -107,3 +107,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts of every document, with digests of its token ids and of the text decoded from them."""
     return bpe.round_trip(_table(spark, tables_dir, "documents").select("doc_id", "text"), vocabulary())
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a quarter of the documents, preferring those that resemble the benchmark texts."""
+    return resampling.resample_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
