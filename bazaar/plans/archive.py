@@ -110,7 +110,7 @@ def snapshot_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     version = _max_batch(archive)
     store = SnapshotStore(spark, fresh_dir(spark, "snapshots"))
     store.publish(version, merged)
-    degrees = store.version(version).graph().degrees()
+    degrees = store.published_nodes(version)
     return degrees.select(F.lit(version).cast("long").alias("batch_id"), *degrees.columns)
 
 

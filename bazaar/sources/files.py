@@ -17,6 +17,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def path_size(spark: SparkSession, path: str) -> int:
+    """Bytes of all files below ``path``."""
+    fs, hpath = _fs_and_path(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())
+
+
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders that match ``pattern`` and hold the whole output of a write, which Spark marks with ``_SUCCESS``."""
+    fs, hpath = _fs_and_path(spark, f"{pattern}/_SUCCESS")
+    return [str(status.getPath().getParent().toString()) for status in fs.globStatus(hpath) or []]
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this process wrote itself (callers guarantee ownership)."""
     fs, hpath = _fs_and_path(spark, path)

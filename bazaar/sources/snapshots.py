@@ -151,8 +151,11 @@ class SnapshotStore:
         marks the version complete follows once both have succeeded.  Each
         table's rows go straight into the version's own partition folder,
         so a retried publication replaces only that version.  Nodes carry their
-        degrees; readers of the plain node schema ignore those columns.
+        degrees; readers of the plain node schema ignore those columns.  A version
+        that is published again counts as incomplete until its new data are there.
         """
+        if path_exists(self.spark, self._partition("snapshot_versions", batch_id)):
+            self._log(batch_id, complete=False)
         # the element table feeds both writes: keep it instead of computing it twice
         elements = graph.elements.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -167,12 +170,20 @@ class SnapshotStore:
             )
         finally:
             elements.unpersist()
-        log = self.spark.range(1).select(
+        self._log(batch_id, complete=True)
+
+    def _log(self, batch_id: int, complete: bool) -> None:
+        row = self.spark.range(1).select(
             F.current_timestamp().alias("written_at"),
-            F.lit(True).alias("edges_complete"),
-            F.lit(True).alias("nodes_complete"),
+            F.lit(complete).alias("edges_complete"),
+            F.lit(complete).alias("nodes_complete"),
         )
-        log.write.mode("overwrite").parquet(self._partition("snapshot_versions", batch_id))
+        row.write.mode("overwrite").parquet(self._partition("snapshot_versions", batch_id))
+
+    def published_nodes(self, batch_id: int) -> DataFrame:
+        """The node rows of a version that :meth:`publish` wrote, with the degrees stored beside them."""
+        schema = "id string, type string, in_degree long, out_degree long, degree long"
+        return self.spark.read.schema(schema).parquet(self._partition("snapshot_nodes", batch_id))
 
     def _partition(self, name: str, batch_id: int) -> str:
         return f"{self._path(name)}/batch_id={int(batch_id)}"

@@ -14,9 +14,9 @@ from bazaar.streaming import activity
 from bazaar.streaming.dedup import start_dedup
 from bazaar.streaming.graph_job import GraphMaintenance, start_graph_maintenance
 from bazaar.streaming.lateness import LatenessAudit, start_lateness_audit
-from bazaar.streaming.live import LiveJob
+from bazaar.streaming.live import LiveJob, run_live_job
 from bazaar.streaming.sources import line_stream
-from bazaar.streaming.supervision import InputCounter, run_until_done
+from bazaar.streaming.supervision import InputCounter, run_until_done, stop_after_batch
 from bazaar.streaming.window_job import current_window_stats, start_window_stats
 
 DRAIN = {"availableNow": True}
@@ -108,7 +108,7 @@ def test_graph_maintenance_retry_empty_and_restart(spark, tmp_path):
     handler(retry, 1)
     handler(retry.limit(0), 2)
     assert handler.archive().count() == 4
-    assert max(handler.complete_versions()) == 101
+    assert handler.log.versions() == [101, 100]
 
     # restart from the checkpoint with a new handler, then the third file arrives
     inbox.land(GOLDEN[4:])
@@ -121,11 +121,12 @@ def test_graph_maintenance_retry_empty_and_restart(spark, tmp_path):
     archive = resumed.archive()
     assert archive.count() == 6
     assert sorted(r.batch_id for r in archive.select("batch_id").distinct().collect()) == [100, 101, 102]
-    # versions of the earlier run stay; this run's older versions are pruned past the two newest
+    # the two newest versions remain, whichever run wrote them
     inbox.land(GOLDEN[:1])
     inbox.land(GOLDEN[:1])
     run_until_done(spark, [start_graph_maintenance(decode_events(inbox.stream()), resumed, trigger=DRAIN)])
-    assert sorted(resumed.store.versions().select("batch_id").toPandas().batch_id) == [100, 101, 103, 104]
+    assert resumed.log.versions() == [104, 103]
+    assert resumed.log.graph(103).edges.agg(F.sum("weight")).first()[0] == 14
 
 
 def test_live_job_feeds_both_queries(spark, tmp_path):
@@ -145,6 +146,70 @@ def test_live_job_feeds_both_queries(spark, tmp_path):
     assert live_job.graph.current_graph().edges.agg(F.sum("weight")).first()[0] == 12
 
 
+def _text_inbox(tmp_path):
+    """Three landing folders of JSON text files, with a line that is no event and one of two lines."""
+    for hour, chunk in enumerate((GOLDEN[:2], ["no event", *GOLDEN[2:5]], ["\r".join(["{}", GOLDEN[5]])])):
+        folder = tmp_path / "text" / f"h{hour:02d}"
+        folder.mkdir(parents=True)
+        file = folder / "node-00.jsonl"
+        file.write_text("\n".join(chunk) + "\n", encoding="utf-8", newline="")
+        os.utime(file, (1_700_000_000 + hour, 1_700_000_000 + hour))
+    return str(tmp_path / "text")
+
+
+def test_text_job_prints_changed_windows_and_keeps_the_graph(spark, tmp_path):
+    inbox, said = _text_inbox(tmp_path), []
+    job = LiveJob(spark, str(tmp_path / "live"))
+    run = lambda: run_live_job(job, inbox, 1, graph_trigger=DRAIN, stats_trigger=DRAIN, report=said.append)
+    run()
+    revisions = job.window_revisions().collect()
+    assert len([line for line in said if not line.startswith("batch ")]) == len(revisions)
+    assert "2026-01-01 00:00:00 | 2026-01-01 00:00:30 | AIME | 3 | 530.25" in said
+    assert {r._batch for r in revisions} == {0, 1, 2}
+    assert job.window_stats().agg(F.sum("nb_actions")).first()[0] == 18
+    assert job.graph.current_graph().edges.agg(F.sum("weight")).first()[0] == 12
+    # started again, both queries go on from their checkpoints: nothing is left to read
+    run()
+    assert job.window_stats().agg(F.sum("nb_actions")).first()[0] == 18
+    assert job.graph.archive().count() == 8
+
+
+@pytest.mark.parametrize("broken", ["graph", "statistics"])
+def test_failure_of_one_query_stops_both_and_is_raised(spark, tmp_path, monkeypatch, broken):
+    inbox = _text_inbox(tmp_path)
+    job = LiveJob(spark, str(tmp_path / "live"))
+
+    def fail(*_):
+        raise ValueError("no space left")
+
+    if broken == "graph":
+        monkeypatch.setattr(job.graph.log, "publish", fail)
+    report = fail if broken == "statistics" else lambda _: None
+    # neither query would end by itself
+    always = {"processingTime": "0 seconds"}
+    with pytest.raises(RuntimeError, match="no space left"):
+        run_live_job(job, inbox, 1, graph_trigger=always, stats_trigger=always, report=report)
+    assert not spark.streams.active
+
+
+def test_stopped_mid_stream_and_restarted_equals_one_run(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path)
+    for line in GOLDEN * 2:
+        inbox.land([line])
+    whole = LiveJob(spark, str(tmp_path / "whole"), 50)
+    run_until_done(spark, list(whole.start(inbox.stream(), DRAIN, DRAIN)))
+    first = LiveJob(spark, str(tmp_path / "cut"), 50)
+    stop_after_batch(list(first.start(inbox.stream(), DRAIN, DRAIN)), 3)
+    assert 3 <= first.graph.log.newest() - 50 < 11
+    second = LiveJob(spark, first.root, 50)
+    run_until_done(spark, list(second.start(inbox.stream(), DRAIN, DRAIN)))
+    rows = lambda frame: sorted(map(tuple, frame.collect()), key=str)
+    assert rows(second.window_stats()) == rows(whole.window_stats())
+    assert rows(second.graph.current_graph().edges) == rows(whole.graph.current_graph().edges)
+    assert rows(second.graph.archive().groupBy("batch_id").count()) == [(50 + k, 1) for k in range(12)]
+    assert second.graph.log.versions() == [61, 60]
+
+
 def test_dedup_keeps_earliest_copy_across_restarts(spark, tmp_path):
     inbox = Inbox(spark, tmp_path)
     t0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
