@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from bazaar.functions.events import decode_events, encode_events
 from bazaar.operators import graph as G
-from bazaar.operators import growth
+from bazaar.operators import growth, retries
 from bazaar.operators import windows as W
 from bazaar.sources import archive as A
+from bazaar.sources.erasure import erase
 from bazaar.sources.snapshots import SnapshotStore
 from bazaar.sources.tables import read_lines, table_path
-from bazaar.sources.workspace import fresh_dir
+from bazaar.sources.workspace import checkpoint_root, fresh_dir
 
 AS_OF_BATCH = 15000
+ERASED_USER = "usr_000000007"
 
 
 def _archive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,6 +122,36 @@ def graph_as_of_batch(spark: SparkSession, tables_dir: str, batch_id: int = AS_O
     return merged.degrees()
 
 
+def repair_archive(stored: DataFrame, path: str) -> DataFrame:
+    """Write an archive to ``path`` without the copies that retried batches left in it.
+
+    Returns the repaired batches and how often each had been stored (``batch_id, times``).
+    """
+    counted = retries.count_copies(stored).checkpoint()
+    times = retries.times_stored(counted).checkpoint()
+    # ranges of batches, so that every task writes some of them and a large batch takes several
+    tasks = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    once = retries.without_retries(counted, times).repartitionByRange(tasks, "batch_id", F.xxhash64(*stored.columns))
+    A.write_batches(once, path, F.col("batch_id"))
+    return times.where("times > 1")
+
+
+def archive_retry_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive with every batch stored once, written anew; the repaired batches are reported beside it."""
+    checkpoint_root(spark)
+    root = fresh_dir(spark, "repaired-archive")
+    repaired = repair_archive(_archive(spark, tables_dir), f"{root}/archive")
+    repaired.write.parquet(f"{root}/repaired-batches")
+    return A.read_archive(spark, f"{root}/archive")
+
+
+def user_erasure(spark: SparkSession, tables_dir: str, vertex_id: str = ERASED_USER) -> DataFrame:
+    """Erase one user from raw lines, archive and snapshots, all written anew: rows erased and kept per table."""
+    counts = erase(spark, tables_dir, fresh_dir(spark, "erased"), vertex_id)
+    rows = [(name, erased, kept) for name, (erased, kept) in counts.items()]
+    return spark.createDataFrame(rows, "table_name string, nb_erased long, nb_kept long")
+
+
 def _decoded_batches(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int]:
     lines = A.lines_with_batches(read_lines(spark, tables_dir))
     decoded = decode_events(lines, keep=("batch_index",))
@@ -144,5 +176,6 @@ def archive_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill: every landed line archived in one job, one batch per landing-hour folder."""
     decoded, newest = _decoded_batches(spark, tables_dir)
     path = fresh_dir(spark, "archive")
-    A.write_batches(decoded, path, F.col("batch_index") + F.lit(newest + 1))
+    # Spark brings the lines of a batch together, in several tasks if they are many
+    A.write_batches(decoded.hint("rebalance", "batch_index"), path, F.col("batch_index") + F.lit(newest + 1))
     return A.read_archive(spark, path).where(F.col("batch_id") > F.lit(newest))

@@ -323,3 +323,19 @@ def graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = materialised_line_graph(spark, tables_dir)
     components = component_sizes(connected_components(g.edges, g.vertices))
     return g.vertices.join(components, "id").select("id", "type", "component", "component_size")
+
+
+def graph_core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How deep every vertex lies in the densely linked heart of the graph."""
+    from bazaar.operators.centrality import core_numbers
+
+    g = materialised_line_graph(spark, tables_dir)
+    return g.vertices.join(core_numbers(g.edges, g.vertices), "id").select("id", "type", "core_number")
+
+
+def seller_hops(spark: SparkSession, tables_dir: str, seller: str = "sel_000001") -> DataFrame:
+    """How many steps through shared products every vertex is from one seller."""
+    from bazaar.operators.centrality import hops_from
+
+    g = materialised_line_graph(spark, tables_dir)
+    return g.vertices.join(hops_from(g.edges, g.vertices, seller), "id").select("id", "type", "hops")

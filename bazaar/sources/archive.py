@@ -28,7 +28,8 @@ def write_batches(events: DataFrame, path: str, batch_id: Column | int) -> None:
     """Store decoded events under their batch id; rewriting a batch replaces it.
 
     ``batch_id`` is a constant for one micro-batch or a column for a backfill
-    of many batches in one job.
+    of many batches in one job.  Bring the rows of a batch together before, or
+    every task writes a file for every batch.
     """
     bid = batch_id if isinstance(batch_id, Column) else F.lit(batch_id)
     rows = events.select(*EVENT_FIELDS, "event_time", bid.cast("long").alias("batch_id"))

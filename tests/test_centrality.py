@@ -1,6 +1,9 @@
+import random
+
 import numpy as np
 import pytest
 
+from bazaar.operators.centrality import core_numbers
 from bazaar.plans import lines as L
 from tests import brute as R
 
@@ -54,3 +57,58 @@ def test_components_match_union_find(spark, small_tables, small_graph):
     got = {(r.id, r.type): (r.component, r.component_size) for r in L.graph_components(spark, small_tables).collect()}
     want = {(v, t): (smallest[find(v)], len(members[find(v)])) for v, t in vertices}
     assert got == want
+
+
+def _neighbours(edges):
+    found = {}
+    for a, b, *_ in edges:
+        if a != b:
+            found.setdefault(a, set()).add(b)
+            found.setdefault(b, set()).add(a)
+    return found
+
+
+def _peeled(neighbours):
+    """Core numbers by taking away the vertex with the fewest neighbours left."""
+    left, core, k = {v: set(n) for v, n in neighbours.items()}, {}, 0
+    while left:
+        v = min(left, key=lambda x: len(left[x]))
+        k = max(k, len(left[v]))
+        core[v] = k
+        for other in left.pop(v):
+            left[other].discard(v)
+    return core
+
+
+def test_core_numbers_equal_peeling(spark, small_tables, small_graph):
+    edges, vertices = small_graph
+    core = _peeled(_neighbours(edges))
+    got = {(r.id, r.type): r.core_number for r in L.graph_core_numbers(spark, small_tables).collect()}
+    assert got == {(v, t): core.get(v, 0) for v, t in vertices}
+    assert max(got.values()) > 1
+
+
+def test_core_numbers_of_random_graphs(spark):
+    rng = random.Random(8)
+    edges = [(f"{g}.{rng.randrange(12)}", f"{g}.{rng.randrange(12)}") for g in range(6) for _ in range(5 + 10 * g)]
+    edges += [("loop", "loop")]
+    ids = spark.createDataFrame([(v,) for v in sorted({v for e in edges for v in e})], "id string")
+    core = _peeled(_neighbours(edges))
+    got = {r.id: r.core_number for r in core_numbers(spark.createDataFrame(edges, "src string, dst string"), ids).collect()}
+    assert got == {v: core.get(v, 0) for e in edges for v in e}
+    assert core_numbers(spark.createDataFrame([], "src string, dst string"), ids).where("core_number > 0").count() == 0
+
+
+def test_hops_equal_a_plain_search(spark, small_tables, small_graph):
+    edges, vertices = small_graph
+    neighbours = _neighbours(edges)
+    seller = min(v for v, t in vertices if t == "seller")
+    hops, queue = {seller: 0}, [seller]
+    for v in queue:
+        for other in neighbours.get(v, ()):
+            if other not in hops:
+                hops[other] = hops[v] + 1
+                queue.append(other)
+    got = {(r.id, r.type): r.hops for r in L.seller_hops(spark, small_tables, seller).collect()}
+    assert got == {(v, t): hops.get(v) for v, t in vertices}
+    assert L.seller_hops(spark, small_tables, "nobody").where("hops is not null").count() == 0
