@@ -49,14 +49,17 @@ def batch_new_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 def event_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archived events re-encoded as JSON lines, ready to replay as a stream.
 
-    The lines are written as text files, one folder per archive batch (a
-    replay feeds them batch by batch); the encoding is deterministic, so the
-    returned rows are the encoded archive itself rather than a re-listing of
-    every written folder.
+    The lines are written as text files, one line per row (see
+    :func:`write_lines`); the returned rows name the batch of each line.
     """
-    encoded = encode_events(_archive(spark, tables_dir), keep=("batch_id",))
-    encoded.write.partitionBy("batch_id").text(fresh_dir(spark, "encoded-lines"))
-    return encoded
+    archive = _archive(spark, tables_dir)
+    write_lines(archive, fresh_dir(spark, "encoded-lines"))
+    return encode_events(archive, keep=("batch_id",))
+
+
+def write_lines(events: DataFrame, path: str) -> None:
+    """Write events as JSON text files that :func:`bazaar.streaming.live.run_live_job` can read."""
+    encode_events(events).write.text(path)
 
 
 def archive_graph_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.functions.events import decode_events
+from bazaar.functions.measures import summable
+from bazaar.functions.schemas import BUY
 from bazaar.functions.times import utc_date
 from bazaar.operators import graph as G
 from bazaar.operators import profiles, quality, trends, views
@@ -339,3 +341,25 @@ def seller_hops(spark: SparkSession, tables_dir: str, seller: str = "sel_000001"
 
     g = materialised_line_graph(spark, tables_dir)
     return g.vertices.join(hops_from(g.edges, g.vertices, seller), "id").select("id", "type", "hops")
+
+
+def purchase_price_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every purchase with the last price known for its product before, from lines and archive, and the change."""
+    from bazaar.operators.asof import last_before
+
+    columns = ["product_id", "event_time", "price"]
+    events = decoded_lines(spark, tables_dir).select("line_id", "action_type", *columns)
+    placed = F.col("product_id").isNotNull() & F.col("event_time").isNotNull()
+    prices = events.select(*columns).unionByName(read_table(spark, tables_dir, "event_archive").select(*columns))
+    known = prices.where(placed & summable("price")).withColumnRenamed("price", "value")
+    purchases = events.where(placed & (F.col("action_type") == BUY)).select("line_id", *columns)
+    change = F.when(~F.isnan("price"), F.col("price") - F.col("previous_value"))
+    return last_before(purchases, known, "product_id", "event_time").select(
+        "line_id",
+        "product_id",
+        F.col("event_time").alias("bought_at"),
+        "price",
+        "previous_at",
+        F.col("previous_value").alias("previous_price"),
+        change.alias("price_change"),
+    )

@@ -1,53 +1,26 @@
 """Streaming removal of resent lines: one copy per distinct line text.
 
-Keyed state remembers which texts were already emitted.  Within a
-micro-batch, the copies of a new text are reduced to the earliest landed one
-(ties to the smaller ``line_id``) before it is emitted, so the kept copy does
-not depend on how the stream is cut into batches.  Texts compare byte for
-byte.  The state holds one flag per distinct text; for large streams run it on
-the RocksDB state store provider.
+The copy that landed first is kept (ties to the smaller ``line_id``), however the
+stream is cut into micro-batches: the state holds the earliest copy of each text
+so far, and a batch that brings an earlier one corrects what was stored.  Texts
+compare byte for byte.  For large streams run it on the RocksDB state store.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from bazaar.functions.schemas import LINE_SCHEMA
+from bazaar.streaming.revisions import RevisionLog
 from bazaar.streaming.supervision import query_conf
 
-_STATE_SCHEMA = "emitted boolean"
-
 
 def dedup_lines(lines: DataFrame) -> DataFrame:
-    """The line stream with every text after its first copy removed (append mode)."""
-
-    # defined here so that it travels to the Python workers by value
-    def first_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        # fold the Arrow chunks into the earliest copy: a text repeated millions
-        # of times never sits whole in memory
-        first = None
-        for chunk in batches:
-            candidates = chunk if first is None else pd.concat([first, chunk], ignore_index=True)
-            first = candidates.sort_values(["landed_at", "line_id"], kind="mergesort").head(1)
-        state.update((True,))
-        yield first[["line_id", "landed_at", "source_file", "value"]]
-
-    return lines.groupBy("value").applyInPandasWithState(
-        first_copy,
-        outputStructType=LINE_SCHEMA,
-        stateStructType=_STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    """The earliest copy of every text (update mode on a stream)."""
+    first = lines.groupBy("value").agg(F.min(F.struct("landed_at", "line_id", "source_file")).alias("first"))
+    return first.select("first.line_id", "first.landed_at", "first.source_file", "value")
 
 
 def start_dedup(
@@ -58,16 +31,20 @@ def start_dedup(
     shuffle_partitions: int | None = None,
     name: str = "dedup_lines",
 ) -> StreamingQuery:
-    """Write the deduplicated lines to a Parquet table; the checkpoint makes restarts exact."""
+    """Keep the deduplicated lines under ``out_path``; the checkpoint makes restarts exact."""
     writer = (
         dedup_lines(lines)
         .writeStream.queryName(name)
-        .outputMode("append")
-        .format("parquet")
-        .option("path", out_path)
+        .outputMode("update")
+        .foreachBatch(RevisionLog(out_path, LINE_SCHEMA, ("value",)).write)
         .option("checkpointLocation", checkpoint)
     )
     if trigger:
         writer = writer.trigger(**trigger)
     with query_conf(lines.sparkSession, shuffle_partitions):
         return writer.start()
+
+
+def kept_lines(spark: SparkSession, out_path: str) -> DataFrame:
+    """The lines kept so far, one per text."""
+    return RevisionLog(out_path, LINE_SCHEMA, ("value",)).latest(spark)

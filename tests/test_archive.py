@@ -1,8 +1,13 @@
 import datetime as dt
+from collections import Counter
 
-from bazaar.functions.schemas import LINE_SCHEMA
+from bazaar.functions.events import decode_events
+from bazaar.functions.schemas import EVENT_FIELDS, LINE_SCHEMA
 from bazaar.functions.times import hour_folder, hour_folder_start
+from bazaar.plans import archive
+from bazaar.plans.archive import write_lines
 from bazaar.sources.archive import lines_with_batches
+from bazaar.sources.tables import read_table
 
 
 def test_landing_hour_batches_follow_folder_names(spark):
@@ -29,3 +34,13 @@ def test_landing_hour_batches_follow_folder_names(spark):
     }
     assert got["inbox/2026-03-03/h00/node-00.jsonl"][1] == dt.datetime(2026, 3, 3, 0, 0)
     assert got["inbox/2026-03-02/h09/node-02.jsonl"][1] == dt.datetime(2026, 3, 2, 9, 0)
+
+
+def test_written_lines_decode_to_the_archived_events(spark, odd_tables, tmp_path):
+    stored = read_table(spark, odd_tables, "event_archive")
+    write_lines(stored, str(tmp_path / "lines"))
+    decoded = decode_events(spark.read.text(str(tmp_path / "lines"))).select(*EVENT_FIELDS)
+    rows = lambda frame: Counter(str(tuple(r)) for r in frame.collect())
+    assert rows(decoded) == rows(stored.select(*EVENT_FIELDS))
+    encoded = archive.event_encode(spark, odd_tables)
+    assert rows(decode_events(encoded, keep=("batch_id",)).select("batch_id", *EVENT_FIELDS)) == rows(stored.select("batch_id", *EVENT_FIELDS))

@@ -6,15 +6,17 @@ import time
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bazaar.functions.events import decode_events
 from bazaar.functions.schemas import LINE_SCHEMA
 from bazaar.operators import graph as G
 from bazaar.streaming import activity
-from bazaar.streaming.dedup import start_dedup
+from bazaar.streaming.dedup import kept_lines, start_dedup
 from bazaar.streaming.graph_job import GraphMaintenance, start_graph_maintenance
 from bazaar.streaming.lateness import LatenessAudit, start_lateness_audit
 from bazaar.streaming.live import LiveJob, run_live_job
+from bazaar.streaming.revisions import RevisionLog
 from bazaar.streaming.sources import line_stream
 from bazaar.streaming.supervision import InputCounter, run_until_done, stop_after_batch
 from bazaar.streaming.window_job import current_window_stats, start_window_stats
@@ -219,8 +221,25 @@ def test_dedup_keeps_earliest_copy_across_restarts(spark, tmp_path):
     run_until_done(spark, [start_dedup(inbox.stream(), out, cp, trigger=DRAIN)])
     inbox.land(["a", "{}", "c"], landed=[t0, t0, t0])
     run_until_done(spark, [start_dedup(inbox.stream(), out, cp, trigger=DRAIN)])
-    kept = {r.value: r.line_id for r in spark.read.schema(LINE_SCHEMA).parquet(out).collect()}
-    assert kept == {"a": 2, "b": 1, "{}": 3, "c": 6}
+    # the second batch brought an earlier copy of "a"
+    assert {r.value: r.line_id for r in kept_lines(spark, out).collect()} == {"a": 4, "b": 1, "{}": 3, "c": 6}
+
+
+def test_revisions_read_the_same_however_old(spark, tmp_path):
+    log = RevisionLog(str(tmp_path / "log"), T.StructType.fromDDL("k string, n long"), ("k",))
+    current = {}
+    for batch_id in range(9):
+        changed = {f"k{i}" if i else None: batch_id * 10 + i for i in range(9 if batch_id else 20_000)}
+        log.write(spark.createDataFrame(list(changed.items()), log.schema), batch_id)
+        current |= changed
+        assert {r.k: r.n for r in log.latest(spark).collect()} == current
+    stored = [int(p.name.partition("=")[2]) for p in (tmp_path / "log/current").iterdir()]
+    assert 1 <= len(stored) < 9
+    assert log.revisions(spark).select("_batch").distinct().count() == 9
+    # a log opened anew goes on from the files
+    again = RevisionLog(log.path, log.schema, log.keys)
+    again.write(spark.createDataFrame([("k1", -1)], log.schema), 9)
+    assert {r.k: r.n for r in again.latest(spark).collect()} == current | {"k1": -1}
 
 
 def test_sessions_and_hourly_top(spark, tmp_path):
