@@ -13,7 +13,7 @@ first holder of a line never loses it and nothing vanishes from the corpus.
 
 "Later" means a larger ``doc_id``.  Lines are what stands between ``\n``.  A
 null text, a text without shared passages and a row without ``doc_id`` stay as
-they are.  Rows that repeat a ``doc_id`` lose the lines that any of them loses.
+they are.  Rows with the same ``doc_id`` are judged one by one, and none is earlier.
 """
 
 from __future__ import annotations
@@ -58,28 +58,31 @@ def _passages(chunk: Chunk) -> list:
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
-    """Per document that repeats an earlier one, the places of the lines to delete (``doc_id``, ``cut``)."""
-    texts = documents.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    """Per text that repeats an earlier document, the places of the lines to delete (``doc_id``, ``text_hash``, ``cut``)."""
+    texts = documents.where("doc_id is not null and text is not null").select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text"
+    )
     found = map_texts(texts, _passages, "passages array<struct<passage:long,start:int,stop:int>>")
-    held = stored(found.select("doc_id", F.inline("passages")), "passages")
+    held = stored(found.select("doc_id", "text_hash", F.inline("passages")), "passages")
     first = held.groupBy("passage").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last")).where("source < last")
     repeated = held.join(first, "passage").where("doc_id > source")
-    runs = repeated.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("runs"))
+    runs = repeated.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("runs"))
 
     def added(run, i):
         # neither end of a run lies before that of the run before it, so only what is new is listed
         start = F.greatest(run["start"], F.coalesce(F.get("runs", i - 1)["stop"] + 1, F.lit(0)))
         return F.when(start <= run["stop"], F.sequence(start, run["stop"])).otherwise(F.array().cast("array<int>"))
 
-    return runs.select("doc_id", F.array_distinct(F.flatten(F.transform("runs", added))).alias("cut"))
+    return runs.select("doc_id", "text_hash", F.array_distinct(F.flatten(F.transform("runs", added))).alias("cut"))
 
 
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """All columns of ``documents`` with the repeated passages gone from ``text``, and ``n_cut``, the lines deleted."""
-    cuts = stored(repeated_lines(documents), "repeated-lines").select(F.col("doc_id").alias("cut_id"), "cut")
+    cuts = stored(repeated_lines(documents), "repeated-lines").select(F.col("doc_id").alias("cut_id"), "text_hash", "cut")
     rows = documents.select("doc_id", "text", F.struct(*(c for c in documents.columns if c != "text")).alias("row"))
     # sorted by id at any size, so that the need for memory and disk is known from small runs
-    joined = rows.join(cuts.hint("merge"), F.col("doc_id") == F.col("cut_id"), "left")
+    same = (F.col("doc_id") == F.col("cut_id")) & (F.xxhash64("text") == F.col("text_hash"))
+    joined = rows.join(cuts.hint("merge"), same, "left")
     lines = F.split("text", "\n", -1)
     # places are looked up in a set, which keeps this linear in long texts
     places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "cut")

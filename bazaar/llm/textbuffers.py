@@ -20,8 +20,8 @@ from pyspark.sql import types as T
 #: Bytes of text per chunk, to bound the size of the temporary arrays; a longer text is a chunk of its own.
 CHUNK_BYTES = 1 << 20
 
-_BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
-_BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+#: Spans are hashed as polynomials modulo two primes.  A power of two as modulus would give some texts equal hashes in any base.
+_PRIMES_AND_BASES = ((4294967291, 2654435769), (4294967279, 1779033703))
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -39,11 +39,16 @@ def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
     return out
 
 
-@lru_cache(maxsize=2)
-def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = np.full(length, _BASE), np.full(length, _BASE_INVERSE)
-    up[0] = down[0] = 1
-    return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
+@lru_cache(maxsize=8)
+def _powers(base: int, prime: int, length: int) -> np.ndarray:
+    """The first powers of ``base``, found by doubling their number."""
+    out = np.ones(length, dtype=np.uint64)
+    done = 1
+    while done < length:
+        more = min(done, length - done)
+        out[done : done + more] = out[:more] * np.uint64(pow(base, done, prime)) % np.uint64(prime)
+        done += more
+    return out
 
 
 @dataclass
@@ -91,10 +96,17 @@ class Chunk:
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each span, equal for equal bytes wherever they stand."""
         size = max(CHUNK_BYTES, 1 << int(len(self.data)).bit_length())
-        up, down = _powers(size)
-        running = np.zeros(len(self.data) + 1, dtype=np.uint64)
-        np.cumsum((self.data.astype(np.uint64) + np.uint64(1)) * up[: len(self.data)], out=running[1:])
-        return mix((running[ends] - running[starts]) * down[starts])
+        values = self.data.astype(np.uint64) + np.uint64(1)
+        found = np.zeros(len(starts), dtype=np.uint64)
+        for prime, base in _PRIMES_AND_BASES:
+            terms = values * _powers(base, prime, size)[: len(values)]
+            if len(values) > 1 << 23:  # terms take up to 40 bits, and so many of them would no longer fit
+                terms %= np.uint64(prime)
+            running = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(terms, dtype=np.uint64)))
+            total = (running[ends] - running[starts]) % np.uint64(prime)
+            back = _powers(pow(base, -1, prime), prime, size)[starts]
+            found = found << np.uint64(32) | total * back % np.uint64(prime)
+        return mix(found)
 
 
 def chunks(column: pa.Array | pa.ChunkedArray, limit: int = CHUNK_BYTES) -> Iterator[Chunk]:

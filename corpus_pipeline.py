@@ -18,13 +18,17 @@ from bazaar.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop texts in no language: those without letters.  Texts in several languages stay."""
+    """Drop texts in no language, those without letters, and name the main language of texts that lack one.
+
+    Texts in several languages stay.
+    """
     model = languages.learn_languages(docs)
     others = [c for c in docs.columns if c != "text"]
     found = languages.identify_languages(docs.select("text", F.struct(*others).alias("row")), model, keep_text=True)
     # without any labelled text all languages are unknown, and only texts without letters, null by now, can be told
     known = F.col("lang_pred") != languages.UNKNOWN if model.languages else F.col("text").isNotNull()
-    return found.where(known).select("text", "row.*").select(*docs.columns)
+    named = found.where(known).select("text", "row.*", F.nullif("lang_pred", F.lit(languages.UNKNOWN)).alias("found_lang"))
+    return named.select(*(F.coalesce("lang", "found_lang").alias("lang") if c == "lang" else c for c in docs.columns))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
