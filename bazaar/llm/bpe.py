@@ -35,7 +35,7 @@ from bazaar.llm.textbuffers import chunks, with_added
 #: How texts are cut into words before any merge: contractions, letters, digits, other signs and blanks.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Words remembered by a task before it forgets them all, and the longest word worth remembering.
-REMEMBERED, LONGEST = 200_000, 64
+REMEMBERED, LONGEST = 800_000, 64
 #: Texts encoded together, in bytes.
 BATCH_BYTES = 1 << 20
 _NEVER = np.int64(1 << 40)
@@ -89,12 +89,12 @@ class Encoder:
         special = set(self.special.values())
         self.ids = {t: i for i, t in enumerate(self.tokens) if i not in special}
         self.byte_ids = np.array([self.ids[bytes([b])] for b in range(256)], dtype=np.int64)
-        #: The longest token for each beginning of three bytes.
+        #: The longest token for each beginning of five bytes.
         self.reach: dict[bytes, int] = {}
         for token in self.ids:
-            self.reach[token[:3]] = max(len(token), self.reach.get(token[:3], 0))
+            self.reach[token[:5]] = max(len(token), self.reach.get(token[:5], 0))
         self._edges(vocabulary)
-        #: Ids, as the bytes of 32-bit numbers, of words and of what stands between two blanks.
+        #: Ids, as the bytes of 32-bit numbers, of words and of what stands between two blanks, with the blank before it.
         self.words: dict[str, bytes] = {}
         self.between: dict[str, bytes] = {}
         self.apart: dict[tuple[int, int], bool] = {}
@@ -151,7 +151,7 @@ class Encoder:
     def _speculate(self, word: bytes) -> list[int]:
         ids, out, at = self.ids, [], 0
         while at < len(word):
-            for stop in range(min(len(word), at + self.reach.get(word[at : at + 3], 2)), at, -1):
+            for stop in range(min(len(word), at + self.reach.get(word[at : at + 5], 4)), at, -1):
                 token = ids.get(word[at:stop])
                 if token is not None:
                     out.append(token)
@@ -184,6 +184,10 @@ class Encoder:
             ids, owner = ids[keep], owner[keep]
         return out
 
+    def _memory(self, word: str) -> tuple[dict[str, bytes], str]:
+        """Where the ids of a word are kept, and under which name: each is held once, also if it is all between two blanks."""
+        return (self.between, word[1:]) if word[0] == " " and word[1:2].strip() else (self.words, word)
+
     def _learn_words(self, words: list[str]) -> None:
         """Encode words not met before: guess, test all neighbours at once, merge only what fails."""
         raw = [w.encode() for w in words]
@@ -197,19 +201,22 @@ class Encoder:
         failed = [i for i, g in enumerate(guesses) if not all([apart[p] for p in zip(g, g[1:], strict=False)])]
         for i, exact in zip(failed, self._merge([raw[i] for i in failed]), strict=True):
             guesses[i] = exact
-        self.words.update((w, array("i", g).tobytes()) for w, g in zip(words, guesses, strict=True))
+        for word, guess in zip(words, guesses, strict=True):
+            memory, name = self._memory(word)
+            memory[name] = array("i", guess).tobytes()
 
     def _in_words(self, found: list[list[str]]) -> list[bytes]:
         """The ids of each list of words."""
-        new = list(set().union(*found).difference(self.words))
+        places = {word: self._memory(word) for word in set().union(*found)}
+        new = [word for word, (memory, name) in places.items() if name not in memory]
         if new:
             self._learn_words(new)
-        get = self.words.__getitem__
-        out = [b"".join(map(get, words)) for words in found]
+        ids = {word: memory[name] for word, (memory, name) in places.items()}
         for word in new:
             if len(word) > LONGEST:
-                del self.words[word]
-        return out
+                memory, name = places[word]
+                del memory[name]
+        return [b"".join(map(ids.__getitem__, words)) for words in found]
 
     def _whole(self, text: str) -> bytes:
         """The ids of a text of any kind."""
