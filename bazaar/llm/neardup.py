@@ -149,13 +149,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     links = compared.where(linked).select("a", "b")
     first = connected_components(links)
 
-    more = _links_between(buckets, first, classes, sets)
-    groups = connected_components(links.unionByName(more))
+    # only whole components are still to be joined, which are few
+    joined = connected_components(_links_between(buckets, first, classes, sets))
 
     by_content = (
         classes.select(*content, "rep")
-        .join(groups.select(F.col("node").alias("rep"), "component"), "rep", "left")
-        .select(*content, F.coalesce("component", "rep").alias("component"))
+        .join(first.select(F.col("node").alias("rep"), "component"), "rep", "left")
+        .select(*content, F.coalesce("component", "rep").alias("first"))
+        .join(joined.select(F.col("node").alias("first"), "component"), "first", "left")
+        .select(*content, F.coalesce("component", "first").alias("component"))
     )
     return (
         signatures.drop("bands")
@@ -170,7 +172,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def _links_between(buckets: DataFrame, groups: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links ``a``-``b`` between classes that share a bucket and are in different components so far."""
+    """Components ``a``-``b`` that hold linked classes of one bucket."""
     component = groups.select(F.col("node").alias("rep"), "component")
     placed = buckets.join(component, "rep", "left").withColumn("component", F.coalesce("component", "rep"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
@@ -208,4 +210,4 @@ def _links_between(buckets: DataFrame, groups: DataFrame, classes: DataFrame, se
         f" and {enough('size(array_intersect(shingles_a, shingles_b))')}"
     )
     met = left.alias("left").join(right.alias("right"), (F.col("left.band") == F.col("right.band")) & linked)
-    return met.select(F.col("rep_a").alias("a"), F.col("rep_b").alias("b")).distinct()
+    return met.select(F.col("component_a").alias("a"), F.col("component_b").alias("b")).distinct()
