@@ -103,21 +103,25 @@ def maximal_segments(sums: np.ndarray, positive: np.ndarray, start: int) -> list
     """Scores of all maximal scoring segments, in one scan over the words that score above 0.
 
     ``sums[i]`` is the total before word i.  A candidate is kept with the totals
-    at both of its ends; it joins an earlier one whenever that gives more.
+    at both of its ends; it joins an earlier one whenever that gives more.  It also
+    keeps a link to the nearest earlier one that begins at a lower total, so that a
+    search skips what an earlier search has ruled out and the scan stays linear.
     """
-    found: list[tuple[float, float]] = []
+    found: list[tuple[float, float, int]] = []
     for word in positive:
         low, high = float(sums[word]), float(sums[word + 1])
+        k = len(found) - 1
         while True:
-            k = len(found) - 1
+            # all between a candidate and the one it links to begin at a higher total than itself
             while k >= 0 and found[k][0] >= low:
-                k -= 1
+                k = found[k][2]
             if k < 0 or found[k][1] >= high:
-                found.append((low, high))
+                found.append((low, high, k))
                 break
-            low = found[k][0]
+            low, _, earlier = found[k]
             del found[k:]
-    return [high - low for low, high in found]
+            k = earlier
+    return [high - low for low, high, _ in found]
 
 
 def _letters(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
@@ -191,7 +195,10 @@ class ToxicityModel:
 def learn_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     """Learn from documents whose id is in ``labels`` (``doc_id``, ``toxic``)."""
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)
+    known = stored(known, "labels")
+    # chosen by hash and not by order, so that no task meets them all; the share is a little less, as it varies by chance
+    share = min(1.0, 0.98 * SAMPLE_ROWS / n) if (n := known.count()) > SAMPLE_ROWS else 1.0
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < int(share * (1 << 40)))
     fold = F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(2)).cast("int")
     chosen = stored(
         chosen.select("doc_id", (2 * fold + F.when(F.col("toxic") > 0, 1).otherwise(0)).cast("int").alias("kind")),
