@@ -24,8 +24,8 @@ STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-#: The forest: trees, rows drawn for each, and the pool of documents they are drawn from.
-TREES, TREE_ROWS, POOL_ROWS = 100, 256, 20_000
+#: The forest: trees, and the documents drawn for each, from the whole corpus.
+TREES, TREE_ROWS = 100, 256
 #: How many times worse it is to reject a share of the good texts than to keep that share of the bad ones.
 GOOD_WEIGHT = 20
 #: Steps between 0 and 1 in which scores are counted for the calibration.
@@ -130,8 +130,12 @@ class IsolationForest:
         self.split = np.full((trees, nodes), np.inf)
         self.path = np.zeros((trees, nodes))
         self.usual = max(_expected_path(rows), 1.0)
+        # each tree has rows of its own, where there are enough
+        shuffled = rng.permutation(len(sample))
         for tree in range(trees):
-            self._grow(tree, 0, 0, sample[rng.choice(len(sample), rows, replace=False)], rng)
+            own = shuffled[tree * rows : (tree + 1) * rows]
+            drawn = own if len(own) == rows else rng.choice(len(sample), rows, replace=False)
+            self._grow(tree, 0, 0, sample[drawn], rng)
 
     def _grow(self, tree: int, node: int, level: int, rows: np.ndarray, rng: np.random.Generator) -> None:
         low, high = (rows.min(axis=0), rows.max(axis=0)) if len(rows) else (np.zeros(1), np.zeros(1))
@@ -174,6 +178,14 @@ def _thresholds(counted: list, forests: int) -> list[int]:
     return out
 
 
+def _drawn(rows: DataFrame, wanted: int) -> pd.DataFrame:
+    """About ``wanted`` rows, or all if there are fewer, drawn by hash from all of them and put in a fixed order."""
+    share = min(1.0, 1.05 * wanted / max(rows.count(), 1))
+    chosen = rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 40)) < int(share * (1 << 40)))
+    # equal rows are drawn together; the limit matters only if one row is repeated that often
+    return chosen.limit(2 * wanted).toPandas().sort_values(rows.columns, ignore_index=True)
+
+
 def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``text_statistics`` with ``base_failed``, the anomaly ``scores`` and ``kept``.
 
@@ -181,7 +193,7 @@ def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """
     counts = stored(text_statistics(documents), "text-statistics").withColumn("base_failed", breaks_rules())
     passed = counts.where(~F.col("base_failed"))
-    pool = passed.orderBy(F.xxhash64(*counts.columns), "doc_id").limit(POOL_ROWS).toPandas()
+    pool = _drawn(passed, TREES * TREE_ROWS)
     if pool.empty:
         return counts.withColumns({"scores": F.array().cast("array<double>"), "kept": F.lit(False)})
     forests = [IsolationForest(table) for table in _features(pool)]
