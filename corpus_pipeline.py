@@ -57,10 +57,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop or repeat documents so that each source has its share of the words."""
-    copies = mixture.mix_sources(docs).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("copies"))
+    # ids may be missing or stand for different texts, so each row is known by all that the mix depends on
+    key = F.xxhash64("doc_id", "source", "text")
+    mixed = mixture.mix_sources(docs.select(key.alias("doc_id"), "source", "text"))
+    copies = mixed.groupBy(F.col("doc_id").alias("mixed_row")).agg(F.max("copies").alias("copies"))
     taken = stored(copies.where("copies > 0"), "copies-to-take")
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    joined = rows.join(taken.hint("merge"), F.col("doc_id").eqNullSafe(F.col("mixed_id")))
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    joined = rows.join(taken.hint("merge"), F.col("key") == F.col("mixed_row"))
     return joined.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 

@@ -138,6 +138,27 @@ def test_repeated_passages_of_random_texts(spark):
     assert found == brute.without_repeated_passages(rows, linedup.MIN_BLOCK_WORDS)
 
 
+def test_moved_and_repeated_runs_are_aligned_again():
+    # lines 0-2 and 3-5 have changed places, 6-8 repeats the first run
+    anchors = [(0, 1, 10), (1, 2, 11), (3, 4, 0), (4, 5, 1), (6, 7, 10), (7, 8, 11)]
+    assert sorted(linedup.align(anchors)) == [(0, 2, 10), (3, 5, 0), (6, 8, 10)]
+    assert linedup.align([]) == []
+
+
+def test_blocks_name_the_earlier_document(spark, prose):
+    first, second = f"{prose(1, 12)}\n{prose(2, 12)}", prose(3, 25)
+    rows = [(1, f"title\n{first}"), (2, f"a\nb\n{second}"), (3, f"{second}\nown\n{first}")]
+    found = linedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.doc_id, [tuple(b) for b in r.blocks], r.cut) for r in found] == [(3, [(0, 0, 2, 2), (2, 3, 1, 1)], [0, 2, 3])]
+
+
+def test_mix_meets_its_targets_without_ids(spark, prose):
+    rows = [(None, prose(seed, 10), "abc"[seed % 3]) for seed in range(390)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = corpus_pipeline.mix_to_weights(spark, documents, "").groupBy("source").count().collect()
+    assert all(abs(r["count"] - 65 * (1 + "abc".index(r.source))) <= 1 for r in found) and len(found) == 3
+
+
 def test_stages_on_odd_and_empty_documents(spark, odd_documents, empty_documents):
     for documents in (odd_documents, empty_documents):
         for name, stage in corpus_pipeline.STAGES:
