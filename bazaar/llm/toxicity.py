@@ -41,7 +41,7 @@ SAMPLE_ROWS = 50_000
 #: Weight of the prior, in texts: so many with every class as common as in all labelled texts, and so many with and without it.
 PRIOR_TEXTS, PRIOR_FLAT = 2.0, 1.0
 #: Standard deviations by which a word's log-odds must differ from 0 to count.
-MIN_DEVIATIONS = 3.0
+MIN_DEVIATIONS = 2.5
 DRIFT = 0.5
 #: Chance of a clean text's segment below which it is significant.
 MAX_CHANCE = 0.05
