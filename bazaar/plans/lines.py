@@ -7,6 +7,8 @@ the graph twice (edges and degrees) materialise its element table once.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,9 @@ from bazaar.operators import graph as G
 from bazaar.operators import profiles, quality, trends, views
 from bazaar.operators import windows as W
 from bazaar.sources.tables import read_lines, read_table
-from bazaar.sources.workspace import checkpoint_root
+from bazaar.sources.workspace import checkpoint_root, fresh_dir
+
+log = logging.getLogger(__name__)
 
 
 def decoded_lines(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -363,3 +367,30 @@ def purchase_price_change(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("previous_value").alias("previous_price"),
         change.alias("price_change"),
     )
+
+
+# -- recommendations ------------------------------------------------------------
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten products for each user that they have not touched yet.
+
+    Each user's newest product is held out to measure the model.  The model and its hit rate, beside that of the
+    most popular products, are stored under the checkpoint folder; the log says where.
+    """
+    from bazaar.operators import recommend
+
+    root = fresh_dir(spark, "recommendations")
+    split = recommend.hold_out_newest(recommend.interests(decoded_lines(spark, tables_dir))).checkpoint()
+    known = split.where(~F.col("held_out"))
+    if known.isEmpty():
+        return spark.createDataFrame([], "user_id string, rank int, product_id string, score double")
+    recommend.Recommender.train(known).save(f"{root}/model")
+    recommend.Recommender.load(spark, f"{root}/model").recommend(known).write.parquet(f"{root}/recommended")
+    recommended = spark.read.parquet(f"{root}/recommended")
+    recommend.hit_rates(recommended, split).write.json(f"{root}/hit_rates")
+    rates = spark.read.schema("users long, hit_rate double, popular_hit_rate double").json(f"{root}/hit_rates").first()
+    log.info(
+        "%s: hit rate %.4f over %d users, %.4f with the most popular products", root, rates.hit_rate, rates.users, rates.popular_hit_rate
+    )
+    return recommended
