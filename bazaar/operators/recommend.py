@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bazaar.functions.schemas import INTEREST_ACTIONS
+from bazaar.operators.numbering import numbered
 
 #: Users and products of one block; their factors take a few megabytes.
 BLOCK_SIZE = 16_384
@@ -24,18 +25,6 @@ BLOCK_SIZE = 16_384
 USERS_AT_ONCE = 256
 
 
-def numbered(rows: DataFrame, *order: str) -> DataFrame:
-    """``rows`` with a column ``number``: 0, 1, 2, ... in the given order, without passing them through one task."""
-    placed = rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()).checkpoint()
-    part = F.shiftright("_place", 33)
-    sizes = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
-    # one row per partition
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
-    number = F.col("_start") + F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
-    return placed.withColumn("_part", part).join(starts, "_part").select(*rows.columns, number.cast("int").alias("number"))
-
-
 def interests(events: DataFrame) -> DataFrame:
     """Each user's products with the number of interactions and the first line (``events`` have a ``line_id``)."""
     meant = F.col("action_type").isin(*INTEREST_ACTIONS) & F.col("user_id").isNotNull() & F.col("product_id").isNotNull()

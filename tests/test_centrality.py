@@ -112,3 +112,11 @@ def test_hops_equal_a_plain_search(spark, small_tables, small_graph):
     got = {(r.id, r.type): r.hops for r in L.seller_hops(spark, small_tables, seller).collect()}
     assert got == {(v, t): hops.get(v) for v, t in vertices}
     assert L.seller_hops(spark, small_tables, "nobody").where("hops is not null").count() == 0
+
+
+def test_core_numbers_of_a_long_path_take_many_quick_rounds(spark):
+    # the ends come to rest first and the middle after 25 rounds
+    edges = [(f"{i:03d}", f"{i + 1:03d}") for i in range(50)] + [("a", "b"), ("b", "c"), ("c", "a")]
+    ids = spark.createDataFrame([(v,) for v in sorted({v for e in edges for v in e})], "id string")
+    got = {r.id: r.core_number for r in core_numbers(spark.createDataFrame(edges, "src string, dst string"), ids).collect()}
+    assert got == {v: 2 if v in ("a", "b", "c") else 1 for e in edges for v in e}
