@@ -2,27 +2,35 @@
 
 The model gives every user and product a short vector (implicit-feedback matrix
 factorisation); the product of two vectors is the predicted interest.  All users
-are scored against all products in blocks of a fixed size, each an own task, and
-only the best few of a block leave it.
+are scored against the products with the longest vectors, a fixed number of them.
+A product with a shorter vector is compared only with users who may like it better
+than the best found so far, which few are, so that the result is still that of all
+users against all products.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bazaar.functions.schemas import INTEREST_ACTIONS
 from bazaar.operators.numbering import numbered
 
-#: Users and products of one block; their factors take a few megabytes.
+#: Users of one block, and products that each of them is scored against; their factors take a few megabytes.
 BLOCK_SIZE = 16_384
 #: Users scored at once within a block, so that the scores take some 16 MB.
 USERS_AT_ONCE = 256
+#: Users of one direction differ by less than one part of so many in each of the first dimensions.
+DIRECTION_PARTS = 8
+#: Scores are rounded to single precision, so limits are lowered by this share.
+ROUNDING = 1e-5
 
 
 def interests(events: DataFrame) -> DataFrame:
@@ -87,27 +95,67 @@ class Recommender:
 
         Returns ``user_id, rank, product_id, score``, ties by ``product_id``; fewer rows for users who know nearly all.
         """
-        block = lambda number: F.floor(F.col(number) / BLOCK_SIZE).cast("int")
-        blocks = lambda numbers: F.explode(F.sequence(F.lit(0), F.lit(max(numbers.count() - 1, 0) // BLOCK_SIZE)))
-        factors = self.factors.userFactors.select(
-            F.lit(True).alias("is_user"), "id", "features", block("id").alias("user_block"), blocks(self.products).alias("product_block")
-        ).unionByName(
-            self.factors.itemFactors.select(
-                F.lit(False).alias("is_user"), "id", "features", blocks(self.users).alias("user_block"), block("id").alias("product_block")
-            )
+        block = lambda number: F.floor(F.col(number) / BLOCK_SIZE).cast("int").alias("block")
+        blocks = F.explode(F.sequence(F.lit(0), F.lit(max(self.users.count() - 1, 0) // BLOCK_SIZE))).alias("block")
+        length = F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x)
+        leaders = self.factors.itemFactors.orderBy(length.desc(), "id").limit(BLOCK_SIZE).checkpoint()
+        factors = self.factors.userFactors.select(F.lit(True).alias("is_user"), "id", "features", block("id")).unionByName(
+            leaders.select(F.lit(False).alias("is_user"), "id", "features", blocks)
         )
-        seen = self._numbers(known, self.users, self.products).select(
-            "user", "product", block("user").alias("user_block"), block("product").alias("product_block")
-        )
-        keys = ("user_block", "product_block")
-        best = factors.groupBy(*keys).cogroup(seen.groupBy(*keys)).applyInPandas(
+        seen = self._numbers(known, self.users, self.products).select("user", "product").checkpoint()
+        seen_leaders = seen.join(F.broadcast(leaders.select(F.col("id").alias("product"))), "product", "left_semi")
+        best = factors.groupBy("block").cogroup(seen_leaders.select("user", "product", block("user")).groupBy("block")).applyInPandas(
             lambda vectors, pairs: _best_of_block(vectors, pairs, count), "user int, product int, score double"
-        )
-        named = best.join(self.products.withColumnRenamed("number", "product"), "product")
+        ).checkpoint()
+        others = self.factors.itemFactors.join(F.broadcast(leaders.select("id")), "id", "left_anti")
+        better = self._better(best, others, count).join(seen, ["user", "product"], "left_anti")
+        named = best.unionByName(better).join(self.products.withColumnRenamed("number", "product"), "product")
         order = Window.partitionBy("user").orderBy(F.col("score").desc(), "product_id")
         ranked = named.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
         return ranked.join(self.users.withColumnRenamed("number", "user"), "user").select("user_id", "rank", "product_id", "score")
 
+    def _better(self, best: DataFrame, others: DataFrame, count: int) -> DataFrame:
+        """The ``others`` that a user may like as much as the last of the ``count`` in ``best``: ``user, product, score``."""
+        users, reachable = self._within_reach(best, others, count)
+        score = _total(F.col(f"u{i}") * F.col(f"p{i}") for i in range(self.factors.rank))
+        pairs = users.join(reachable, "direction").where(score >= F.col("least"))
+        return pairs.select("user", "product", score.cast("float").cast("double").alias("score"))
+
+    def _within_reach(self, best: DataFrame, others: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+        """Users by direction of their vectors, and for each direction the ``others`` that any of its users may want.
+
+        Within a direction every component of the vectors, scaled to length 1, lies between two limits.  They give the
+        greatest score that a product can reach there, to be compared with the least that would still be of use.
+        """
+        dimensions = range(self.factors.rank)
+        found = best.groupBy("user").agg(F.count(F.lit(1)).alias("found"), F.min("score").alias("last"))
+        least = F.when(F.col("found") >= count, F.col("last") - F.abs("last") * ROUNDING).otherwise(F.lit(float("-inf")))
+        vectors = self.factors.userFactors.select(
+            F.col("id").alias("user"), *(F.col("features")[i].cast("double").alias(f"u{i}") for i in dimensions)
+        )
+        length = F.sqrt(_total(F.col(f"u{i}") * F.col(f"u{i}") for i in dimensions))
+        placed = (
+            vectors.join(found, "user", "left")
+            .withColumns({"least": least, "length": F.when(length > 0, length).otherwise(1.0)})
+            .withColumn("scaled", F.col("least") / F.col("length"))
+        )
+        # users of one direction want much the same, save those who know most of it already
+        parts = [F.round(F.col(f"u{i}") / F.col("length") * DIRECTION_PARTS).cast("int") for i in dimensions[:4]]
+        users = placed.withColumn("direction", F.struct(*parts, F.round(F.log2("scaled") * 4).cast("int").alias("demand")))
+        limits = [f(F.col(f"u{i}") / F.col("length")).alias(f"{name}{i}") for i in dimensions for name, f in (("low", F.min), ("high", F.max))]
+        directions = users.groupBy("direction").agg(F.min("scaled").alias("scaled"), *limits)
+        products = others.select(
+            F.col("id").alias("product"), *(F.col("features")[i].cast("double").alias(f"p{i}") for i in dimensions)
+        )
+        reach = _total(F.greatest(F.col(f"low{i}") * F.col(f"p{i}"), F.col(f"high{i}") * F.col(f"p{i}")) for i in dimensions)
+        lowest = F.col("scaled") - F.abs("scaled") * ROUNDING
+        reachable = products.join(F.broadcast(directions), reach >= F.when(F.col("scaled") > float("-inf"), lowest).otherwise(F.col("scaled")))
+        return users, reachable.select("direction", "product", *(f"p{i}" for i in dimensions))
+
+
+def _total(terms: Iterable[Column]) -> Column:
+    return reduce(Column.__add__, terms)
+
 
 def _best_of_block(vectors: pd.DataFrame, pairs: pd.DataFrame, count: int) -> pd.DataFrame:
     """The best unknown products of a block for each of its users."""

@@ -1,4 +1,5 @@
 import random
+from types import SimpleNamespace
 
 from bazaar.operators import recommend as R
 
@@ -68,3 +69,32 @@ def test_nobody_interested_gives_an_empty_result(spark):
     nothing = R.hold_out_newest(R.interests(spark.createDataFrame([], EVENTS)))
     assert nothing.count() == 0
     assert R.hit_rates(spark.createDataFrame([], "user_id string, product_id string"), nothing).first().users == 0
+
+
+def test_only_users_within_reach_are_compared_with_short_vectors(spark, monkeypatch):
+    monkeypatch.setattr(R, "BLOCK_SIZE", 20)
+    rng = random.Random(3)
+    vector = lambda length: [length * x for x in rng.choice([(0.6, 0.8), (0.8, 0.6), (0.96, 0.28)])]
+    # 20 long vectors that everyone is scored against, and 400 short ones
+    products = [vector(1 + rng.random() if p < 20 else 0.1 * rng.random()) for p in range(420)]
+    users = [vector(1 + rng.random()) for _ in range(50)]
+    factors = lambda rows: spark.createDataFrame(list(enumerate(rows)), "id int, features array<float>")
+    numbers = lambda rows, name: spark.createDataFrame([(f"{name}{i:03d}", i) for i in range(len(rows))], f"{name} string, number int")
+    model = R.Recommender(
+        SimpleNamespace(rank=2, userFactors=factors(users), itemFactors=factors(products)), numbers(users, "user_id"), numbers(products, "product_id")
+    )
+    # the first user knows so many of the long ones that short ones are needed, too
+    own = {(0, p) for p in range(15)} | {(u, u % 20) for u in range(50)}
+    known = spark.createDataFrame([(f"user_id{u:03d}", f"product_id{p:03d}") for u, p in own], "user_id string, product_id string")
+    reached = []
+    within_reach = R.Recommender._within_reach
+    monkeypatch.setattr(R.Recommender, "_within_reach", lambda *args: reached.append(within_reach(*args)) or reached[-1])
+    got = {}
+    for row in model.recommend(known).orderBy("user_id", "rank").collect():
+        got.setdefault(int(row.user_id[-3:]), []).append(row.score)
+    for u, user in enumerate(users):
+        scores = [sum(a * b for a, b in zip(user, product)) for p, product in enumerate(products) if (u, p) not in own]
+        assert len(got[u]) == 10
+        assert all(abs(a - b) < 1e-5 for a, b in zip(got[u], sorted(scores, reverse=True)))
+    placed, reachable = reached[0]
+    assert placed.join(reachable, "direction").select("user").distinct().count() == 1
