@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from bazaar.operators.centrality import core_numbers
+from bazaar.operators.centrality import _kept_by, connected_components, core_numbers, hops_from
 from bazaar.plans import lines as L
 from tests import brute as R
 
@@ -120,3 +120,24 @@ def test_core_numbers_of_a_long_path_take_many_quick_rounds(spark):
     ids = spark.createDataFrame([(v,) for v in sorted({v for e in edges for v in e})], "id string")
     got = {r.id: r.core_number for r in core_numbers(spark.createDataFrame(edges, "src string, dst string"), ids).collect()}
     assert got == {v: 2 if v in ("a", "b", "c") else 1 for e in edges for v in e}
+
+
+def test_rounds_leave_the_neighbours_where_they_are(spark):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    pairs = [("a", "b"), ("b", "a"), ("b", "c"), ("b", "c")]
+    kept = _kept_by(spark.createDataFrame(pairs, "id string, other string"), "id")
+    assert sorted(map(tuple, kept.collect())) == sorted(set(pairs))
+    assert spark.conf.get("spark.sql.adaptive.enabled") == adaptive
+    joined = kept.join(spark.createDataFrame([("a",)], "id string").hint("merge"), "id", "left_semi")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    # only the other side is shuffled and sorted
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("Sort [") == 1
+
+
+def test_chains_loops_and_lone_ids(spark):
+    edges = spark.createDataFrame([(f"v{i:02d}", f"v{i + 1:02d}") for i in range(20)] + [("x", "x"), ("z", "y"), ("y", "z")], "src string, dst string")
+    ids = spark.createDataFrame([(f"v{i:02d}",) for i in range(21)] * 2 + [("x",), ("y",), ("z",), ("lone",)], "id string")
+    components = {r.id: r.component for r in connected_components(edges, ids).collect()}
+    assert components == {f"v{i:02d}": "v00" for i in range(21)} | {"x": "x", "y": "y", "z": "y", "lone": "lone"}
+    hops = {r.id: r.hops for r in hops_from(edges, ids, "v03").collect()}
+    assert hops == {f"v{i:02d}": abs(i - 3) for i in range(21)} | dict.fromkeys(("x", "y", "z", "lone"))
