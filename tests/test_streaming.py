@@ -271,3 +271,12 @@ def test_lateness_audit_resumes_after_a_stop(spark, tmp_path):
     drops = sorted(resumed.batch_drops().collect(), key=lambda r: r.batch_hour)
     assert [(r.nb_rows, r.nb_pairs_dropped, r.nb_rows_dropped) for r in drops] == [(1, 0, 0), (1, 0, 0), (1, 0, 0), (3, 5, 1)]
     assert [(r.line_id, r.lateness_s) for r in resumed.quarantined().collect()] == [(3, 43)]
+
+
+def test_stored_texts_are_compressed_for_size(spark, tmp_path):
+    log = RevisionLog(str(tmp_path / "log"), LINE_SCHEMA, ("value",))
+    log.write(spark.createDataFrame([], LINE_SCHEMA), 0)
+    log.write(spark.range(1).selectExpr("id AS line_id", "current_timestamp() AS landed_at", "'a' AS source_file", "'b' AS value"), 1)
+    files = [f.name for f in (tmp_path / "log").rglob("part-*")]
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
+    assert [r.value for r in log.latest(spark).collect()] == ["b"]
