@@ -16,8 +16,7 @@ its own outputs only.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -109,40 +108,40 @@ class LatenessAudit:
         return None if batch_id <= 1 or self._folded is None else self._folded - self.delay_s * 1_000_000
 
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
-        events = decode_events(lines, keep=("line_id", "landed_at", "source_file")).persist(
-            StorageLevel.MEMORY_AND_DISK
+        events = decode_events(lines, keep=("line_id", "landed_at", "source_file"))
+        limit_col = F.lit(self.threshold_us(batch_id)).cast("long")
+        t_us = F.unix_micros("event_time")
+        n_windows = self.size_s // self.slide_s
+        scored = events.select(
+            "line_id",
+            "landed_at",
+            "event_time",
+            "source_file",
+            t_us.alias("t_us"),
+            F.when(t_us.isNotNull(), refused_windows(t_us, limit_col, self.size_s, self.slide_s)).alias("refused"),
         )
-        try:
-            limit_col = F.lit(self.threshold_us(batch_id)).cast("long")
-            t_us = F.unix_micros("event_time")
-            n_windows = self.size_s // self.slide_s
-            scored = events.select(
-                "line_id",
-                "landed_at",
-                "event_time",
-                "source_file",
-                t_us.alias("t_us"),
-                F.when(t_us.isNotNull(), refused_windows(t_us, limit_col, self.size_s, self.slide_s)).alias("refused"),
-            )
-            stats = scored.agg(
-                F.min(hour_folder_start(hour_folder("source_file"))).alias("batch_hour"),
-                F.count(F.lit(1)).alias("nb_rows"),
-                F.coalesce(F.sum("refused"), F.lit(0)).cast("long").alias("nb_pairs_dropped"),
-                F.count(F.when(F.col("refused") == n_windows, 1)).alias("nb_rows_dropped"),
-                F.max("t_us").alias("max_event_us"),
-            ).persist()
-            quarantine = scored.where(F.col("refused") == n_windows).select(
-                "line_id",
-                "landed_at",
-                "event_time",
-                F.floor((limit_col - F.col("t_us")) / F.lit(1_000_000)).cast("long").alias("lateness_s"),
-            )
-            _write(quarantine, self.quarantine_path, batch_id)
-            _write(stats.coalesce(1), self.stats_path, batch_id)
-            self._recent[batch_id] = stats.first()["max_event_us"]
-            stats.unpersist()
-        finally:
-            events.unpersist()
+        # the batch is counted while its refused lines are written, so each line is read and decoded once
+        counts = Observation()
+        counted = scored.observe(
+            counts,
+            F.min(F.unix_seconds(hour_folder_start(hour_folder("source_file")))).alias("batch_hour"),
+            F.count(F.lit(1)).alias("nb_rows"),
+            F.coalesce(F.sum("refused"), F.lit(0)).cast("long").alias("nb_pairs_dropped"),
+            F.count(F.when(F.col("refused") == n_windows, 1)).alias("nb_rows_dropped"),
+            F.max("t_us").alias("max_event_us"),
+        )
+        quarantine = counted.where(F.col("refused") == n_windows).select(
+            "line_id",
+            "landed_at",
+            "event_time",
+            F.floor((limit_col - F.col("t_us")) / F.lit(1_000_000)).cast("long").alias("lateness_s"),
+        )
+        _write(quarantine, self.quarantine_path, batch_id)
+        found = {name: F.lit(value).cast("long") for name, value in counts.get.items()}
+        found["batch_hour"] = F.timestamp_seconds(found["batch_hour"])
+        stats = lines.sparkSession.range(1).select(*(found[name].alias(name) for name in _STATS_SCHEMA.names))
+        _write(stats.coalesce(1), self.stats_path, batch_id)
+        self._recent[batch_id] = counts.get["max_event_us"]
 
     def batch_drops(self) -> DataFrame:
         """One row per audited batch that held lines."""

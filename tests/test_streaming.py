@@ -258,6 +258,20 @@ def test_sessions_and_hourly_top(spark, tmp_path):
     assert sorted((r.window_start.hour, r.product_id, r.nb_events, r.rank) for r in top) == [(0, "prod_1", 5, 1), (1, "prod_1", 1, 1)]
 
 
+def test_lateness_audit_reads_a_batch_once(spark, tmp_path):
+    lines = spark.createDataFrame([(1, None, "inbox/2026-01-01/h00/node-00.jsonl", _at(5))], LINE_SCHEMA)
+    audit = LatenessAudit(spark, str(tmp_path / "audit"))
+    audit(lines, 0)
+    spark.sparkContext.setJobGroup("one-audit", "one batch")
+    try:
+        audit(lines, 1)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # one job writes the refused lines and counts all, one writes the counts
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("one-audit")) == 2
+    assert [r.nb_rows for r in audit.batch_drops().collect()] == [1, 1]
+
+
 def test_lateness_audit_resumes_after_a_stop(spark, tmp_path):
     inbox = Inbox(spark, tmp_path)
     for times in LATE_BATCHES[:2]:
