@@ -212,6 +212,37 @@ def test_stopped_mid_stream_and_restarted_equals_one_run(spark, tmp_path):
     assert second.graph.log.versions() == [61, 60]
 
 
+def test_queries_are_stopped_within_a_batch_and_not_between_two():
+    class Query:
+        """Stands in for a query: every second look at its progress finds the next of these made-up states."""
+
+        states = [(2, "Processing new data"), (3, "Processing new data"), (3, "Getting offsets from files"), (3, "Processing new data")]
+        looks, isActive, stopped_in = 0, True, None
+
+        @property
+        def state(self):
+            return (self.looks - 1) // 2
+
+        @property
+        def lastProgress(self):
+            self.looks += 1
+            return {"batchId": self.states[self.state][0]}
+
+        @property
+        def status(self):
+            return {"message": self.states[self.state][1], "isTriggerActive": True, "isDataAvailable": True}
+
+        def stop(self):
+            self.stopped_in, self.isActive = self.state, False
+
+        def exception(self):
+            return None
+
+    query = Query()
+    stop_after_batch([query], 3)
+    assert query.stopped_in == 3
+
+
 def test_dedup_keeps_earliest_copy_across_restarts(spark, tmp_path):
     inbox = Inbox(spark, tmp_path)
     t0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
