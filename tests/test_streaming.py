@@ -273,6 +273,14 @@ def test_revisions_read_the_same_however_old(spark, tmp_path):
     assert {r.k: r.n for r in again.latest(spark).collect()} == current | {"k1": -1}
 
 
+def test_a_growing_table_is_seldom_stored_whole(spark, tmp_path):
+    log = RevisionLog(str(tmp_path / "log"), T.StructType().add("k", "long").add("n", "long"), ("k",))
+    for batch_id in range(8):
+        log.write(spark.range(batch_id * 5_000, (batch_id + 1) * 5_000).selectExpr("id AS k", "id AS n"), batch_id)
+    assert spark.read.parquet(f"{log.path}/current").count() <= 5 * 5_000
+    assert log.latest(spark).count() == 8 * 5_000
+
+
 def test_sessions_and_hourly_top(spark, tmp_path):
     inbox = Inbox(spark, tmp_path)
     inbox.land([_at(0, "AIME", "u1"), _at(600, "ACHAT", "u1"), _at(3000, "AIME", "u1"), _at(7000, "AIME", "u1")])
